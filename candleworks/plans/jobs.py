@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.operators import bars, dedupe, timedim, validation
+from candleworks.operators import (analytics, bars, decode, dedupe, ingest, monitoring, timedim,
+                                   validation, watermarks)
 from candleworks.sources import tables
 
 
@@ -114,3 +115,139 @@ def all_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of all five timeframes with returns (not stored)."""
     return bars.gold_bars(bars.all_timeframes(_clean(spark, data_dir)))
+
+
+# --- pages ------------------------------------------------------------------------
+
+def decode_binance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed binance pages decoded into candle rows, one per array element."""
+    return decode.decode_binance(tables.kline_pages(spark, data_dir))
+
+
+def decode_kucoin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed kucoin pages decoded into candle rows, one per data element."""
+    return decode.decode_kucoin(tables.kline_pages(spark, data_dir))
+
+
+def unify_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed page through its exchange's decoder, in one schema."""
+    return decode.unify_exchanges(tables.kline_pages(spark, data_dir))
+
+
+def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed pages that failed, with the kind of failure."""
+    return decode.quarantine_pages(tables.kline_pages(spark, data_dir))
+
+
+def new_bronze_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles a load of the landed pages would append to bronze (not stored).
+
+    Bronze is taken to hold the clean candles of ``raw_ohlc``.
+    """
+    decoded = decode.unify_exchanges(tables.kline_pages(spark, data_dir))
+    return ingest.new_bronze_rows(decoded, _clean(spark, data_dir))
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and symbol: pages, failed pages, received, rejected, duplicate, inserted."""
+    pages = tables.kline_pages(spark, data_dir)
+    decoded = decode.unify_exchanges(pages)
+    appended = ingest.new_bronze_rows(decoded, _clean(spark, data_dir))
+    return ingest.load_summary(pages, decoded, decode.quarantine_pages(pages), appended)
+
+
+def pages_vs_bronze_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles present in both landed pages and bronze whose values disagree."""
+    decoded = decode.unify_exchanges(tables.kline_pages(spark, data_dir))
+    return ingest.pages_vs_bronze_diff(decoded, _clean(spark, data_dir))
+
+
+# --- resume points and requests ---------------------------------------------------
+
+def series_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest clean candle of every tracked series; NULL when it has none."""
+    return watermarks.series_watermarks(tables.tracked_series(spark, data_dir), _clean(spark, data_dir))
+
+
+def fact_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest clean candle over all series, 0 when there is none."""
+    return watermarks.fact_watermark(_clean(spark, data_dir))
+
+
+def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchange request parameters for the next page of every active series."""
+    return watermarks.plan_requests(tables.tracked_series(spark, data_dir), _clean(spark, data_dir))
+
+
+def stale_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active series lagging the newest arrival in ``raw_ohlc`` by over an hour.
+
+    The newest arrival is one scalar, read first and used as a literal.
+    """
+    raw = tables.raw_ohlc(spark, data_dir)
+    as_of = watermarks.latest_arrival(raw).first()["as_of"]
+    return watermarks.stale_series(tables.tracked_series(spark, data_dir), dedupe.clean_candles(raw), as_of)
+
+
+# --- monitoring ---------------------------------------------------------------------
+
+def missing_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of absent minutes between observed candles of each series."""
+    return monitoring.missing_intervals(_clean(spark, data_dir))
+
+
+def series_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each UTC day's minutes that have a clean candle, per series."""
+    return monitoring.series_coverage_daily(_clean(spark, data_dir))
+
+
+def exchange_minute_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per symbol and day covered by both exchanges or only one."""
+    return monitoring.exchange_minute_overlap(_clean(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late valid candles land after their minute closes, per series and day."""
+    return monitoring.late_arrivals(tables.raw_ohlc(spark, data_dir))
+
+
+# --- enriched candles and analytics -----------------------------------------------
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = tables.raw_ohlc(spark, data_dir)
+    return analytics.enrich(dedupe.clean_candles(raw), timedim.load_dim_time(raw))
+
+
+def enrich_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean candles joined to their time-dimension rows."""
+    return _enriched(spark, data_dir).select(*analytics.ENRICHED_COLUMNS)
+
+
+def session_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume of each series split across trading sessions."""
+    return analytics.session_volume_share(_enriched(spark, data_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average activity per weekday and UTC hour for each series."""
+    return analytics.weekday_hour_profile(_enriched(spark, data_dir))
+
+
+def top_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five series with the largest absolute daily return, per day."""
+    return analytics.top_daily_movers(returns_1d(spark, data_dir))
+
+
+def rolling_volatility_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty-bar rolling mean and volatility of daily returns per series."""
+    return analytics.rolling_volatility(returns_1d(spark, data_dir))
+
+
+def cross_exchange_spread_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly closes of each symbol on binance and kucoin, side by side."""
+    return analytics.cross_exchange_spread(ohlc_1h(spark, data_dir))
+
+
+def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1%, 5%, 50%, 95% and 99% quantiles of hourly returns per series."""
+    return analytics.return_quantiles(returns_1h(spark, data_dir))

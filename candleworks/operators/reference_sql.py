@@ -13,8 +13,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def _read(name: str) -> tuple[list[str], str]:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def _find(name: str, extra_dirs: tuple[Path, ...]) -> Path:
+    for d in (*extra_dirs, SQL_DIR):
+        p = Path(d) / f"{name}.sql"
+        if p.exists():
+            return p
+    raise FileNotFoundError(f"no statement named {name!r}")
+
+
+def _read(name: str, extra_dirs: tuple[Path, ...] = ()) -> tuple[list[str], str]:
+    text = _find(name, extra_dirs).read_text()
     deps: list[str] = []
     body_lines = []
     for line in text.splitlines():
@@ -28,12 +36,16 @@ def _read(name: str) -> tuple[list[str], str]:
     return deps, "\n".join(body_lines).strip()
 
 
-def reference_sql(name: str) -> str:
-    """The full statement for ``name`` with its helpers inlined."""
-    deps, body = _read(name)
+def reference_sql(name: str, *extra_dirs: Path | str) -> str:
+    """The full statement for ``name`` with its helpers inlined.
+
+    ``extra_dirs`` are searched before the library's own statements.
+    """
+    dirs = tuple(Path(d) for d in extra_dirs)
+    deps, body = _read(name, dirs)
     if not deps:
         return body
-    ctes = [f"{d} AS (\n{_read(d)[1]}\n)" for d in deps]
+    ctes = [f"{d} AS (\n{_read(d, dirs)[1]}\n)" for d in deps]
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

@@ -12,26 +12,8 @@ from candleworks.schemas import SERIES_KEY
 MINUTE_MS = epochs.MINUTE_MS
 
 
-def missing_intervals(clean: DataFrame) -> DataFrame:
-    """Runs of absent minutes between consecutive candles of each series.
-
-    A series is never sorted whole in one task: consecutive pairs inside a
-    UTC day come from a window over (series, day), which holds at most 1,440
-    candles, and pairs that straddle days come from a window over the
-    per-day first and last candles, one row per series-day.
-    """
-    day = (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(epochs.DAY_MS)))
-    c = clean.select(*SERIES_KEY, "timestamp", day.alias("_day"))
-    w_in = Window.partitionBy(*SERIES_KEY, "_day").orderBy("timestamp")
-    within = (c.withColumn("_prev", F.lag("timestamp").over(w_in))
-               .select(*SERIES_KEY, F.col("_prev").alias("a"), F.col("timestamp").alias("b")))
-    ends = c.groupBy(*SERIES_KEY, "_day").agg(F.min("timestamp").alias("first"),
-                                              F.max("timestamp").alias("last"))
-    w_day = Window.partitionBy(*SERIES_KEY).orderBy("_day")
-    across = (ends.withColumn("_prev_last", F.lag("last").over(w_day))
-                  .select(*SERIES_KEY, F.col("_prev_last").alias("a"), F.col("first").alias("b")))
-    pairs = within.unionByName(across).filter(
-        F.col("a").isNotNull() & (F.col("b") - F.col("a") > F.lit(MINUTE_MS)))
+def _gap_rows(pairs: DataFrame) -> DataFrame:
+    pairs = pairs.filter(F.col("a").isNotNull() & (F.col("b") - F.col("a") > F.lit(MINUTE_MS)))
     return pairs.select(
         *SERIES_KEY,
         (F.col("a") + F.lit(MINUTE_MS)).alias("gap_start"),
@@ -40,6 +22,51 @@ def missing_intervals(clean: DataFrame) -> DataFrame:
     )
 
 
+def _with_day(clean: DataFrame) -> DataFrame:
+    day = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(epochs.DAY_MS))
+    return clean.select(*SERIES_KEY, "timestamp", day.alias("_day"))
+
+
+def gaps_within_days(clean: DataFrame) -> DataFrame:
+    """Gaps between consecutive candles of the same series and UTC day.
+
+    The window is keyed by (series, day), so no task holds more than one
+    series-day of candles (at most 1,440).
+    """
+    c = _with_day(clean)
+    w = Window.partitionBy(*SERIES_KEY, "_day").orderBy("timestamp")
+    return _gap_rows(c.select(*SERIES_KEY, F.lag("timestamp").over(w).alias("a"),
+                              F.col("timestamp").alias("b")))
+
+
+def day_summary(clean: DataFrame) -> DataFrame:
+    """First and last candle of each series and UTC day."""
+    return (clean.groupBy(*SERIES_KEY, epochs.utc_date(F.col("timestamp")).alias("candle_date"))
+            .agg(F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
+
+
+def gaps_across_days(days: DataFrame) -> DataFrame:
+    """Gaps between a series' last candle of one day and its first on the next day it trades.
+
+    Input is one row per series and day (see :func:`day_summary`), so the
+    per-series window sorts days, not candles.
+    """
+    w = Window.partitionBy(*SERIES_KEY).orderBy("candle_date")
+    return _gap_rows(days.select(*SERIES_KEY, F.lag("last_ts").over(w).alias("a"),
+                                 F.col("first_ts").alias("b")))
+
+
+def missing_intervals(clean: DataFrame) -> DataFrame:
+    """Runs of absent minutes between consecutive candles of each series.
+
+    ``gap_start`` and ``gap_end`` are the first and last absent minutes.  A
+    series is never sorted whole in one task: pairs inside a UTC day come
+    from a window over (series, day) and pairs that straddle days from a
+    window over the per-day first and last candles.
+    """
+    return gaps_within_days(clean).unionByName(gaps_across_days(day_summary(clean)))
+
+
 def series_coverage_daily(clean: DataFrame) -> DataFrame:
     """Per series and UTC day: candles, share of the day's 1,440 minutes, range and volume."""
     return (clean.groupBy(*SERIES_KEY, epochs.utc_date(F.col("timestamp")).alias("date"))

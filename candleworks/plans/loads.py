@@ -108,7 +108,8 @@ def promote_fact(store: MedallionStore, bronze: DataFrame) -> DataFrame:
     order = [c for c in BRONZE_ORDER if c in cols]
     valid = (with_checks(bronze).filter(F.col("is_valid") & (F.col("interval") == F.lit("1m")))
              .withColumn("timestamp", F.col("ms")))
-    rows = first_arrival(valid, FACT_KEY, order).select(*CANDLE_COLUMNS)
+    ingest_id = F.col("ingest_id") if "ingest_id" in cols else F.lit(None).cast("long")
+    rows = first_arrival(valid, FACT_KEY, order).select(*CANDLE_COLUMNS, ingest_id.alias("ingest_id"))
     return store.append_absent(store.fact_candles, _candle_date(rows), FACT_KEY, "candle_date")
 
 
@@ -167,7 +168,8 @@ def touched_periods(candles: DataFrame, timeframe: str) -> list:
     return sorted(r["p"] for r in months if r["p"] is not None)
 
 
-def refresh_touched(store: MedallionStore, batch_candles: DataFrame) -> dict[str, list]:
+def refresh_touched(store: MedallionStore, batch_candles: DataFrame,
+                    timeframes: tuple[str, ...] = epochs.TIMEFRAMES) -> dict[str, list]:
     """Rewrite only the stored bar partitions a batch touches, for every timeframe.
 
     Each touched month is recomputed whole from the fact table (reading a week
@@ -179,7 +181,7 @@ def refresh_touched(store: MedallionStore, batch_candles: DataFrame) -> dict[str
 
     touched: dict[str, list] = {}
     fact = store.table(store.fact_candles)
-    for tf in epochs.TIMEFRAMES:
+    for tf in timeframes:
         months = touched_periods(batch_candles, tf)
         touched[tf] = months
         if not months:

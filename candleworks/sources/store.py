@@ -33,7 +33,7 @@ BAR_DDL = ("symbol STRING, exchange STRING, tf_time TIMESTAMP_NTZ, open DOUBLE,
 BRONZE_TABLE_COLUMNS = ["timestamp", "open", "high", "low", "close", "volume", "symbol", "interval",
                         "exchange", "ingest_id", "page_id", "pos", "fetched_at", "load_id", "candle_date"]
 FACT_TABLE_COLUMNS = ["timestamp", "open", "high", "low", "close", "volume", "symbol", "interval",
-                      "exchange", "candle_date"]
+                      "exchange", "ingest_id", "candle_date"]
 BAR_TABLE_COLUMNS = ["symbol", "exchange", "tf_time", "open", "high", "low", "close", "volume", "period"]
 
 
@@ -79,6 +79,10 @@ class MedallionStore:
     def gold_view(self, timeframe: str) -> str:
         return f"{self.gold}.v_ohlc_{timeframe}"
 
+    def state(self, name: str) -> str:
+        """A table of derived state kept by a stream (watermarks, counts, gaps)."""
+        return f"{self.silver}.state_{name}"
+
     def _loc(self, db: str, table: str = "") -> str:
         return f"{self.root}/{self._layer[db]}" + (f"/{table}" if table else "")
 
@@ -106,7 +110,7 @@ class MedallionStore:
                 pages BIGINT, failed_pages BIGINT, received BIGINT, rejected BIGINT, duplicate BIGINT,
                 inserted BIGINT, load_id STRING)
                 USING parquet PARTITIONED BY (load_id) LOCATION '{self._loc(self.bronze, 'load_summary')}'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.fact_candles} ({CANDLE_DDL}, candle_date DATE)
+        sql(f"""CREATE TABLE IF NOT EXISTS {self.fact_candles} ({CANDLE_DDL}, ingest_id BIGINT, candle_date DATE)
                 USING parquet PARTITIONED BY (candle_date) LOCATION '{self._loc(self.silver, 'fact_candles')}'""")
         dim_ddl = DIM_BASE_DDL + (", " + DIM_FLAGS_DDL if dim_flags else "")
         sql(f"""CREATE TABLE IF NOT EXISTS {self.dim_time} ({dim_ddl})
@@ -165,30 +169,30 @@ class MedallionStore:
         self.spark.catalog.refreshTable(name)
 
     @contextmanager
-    def _dynamic_overwrite(self) -> Iterator[None]:
+    def _overwrite_mode(self, df: DataFrame, mode: str) -> Iterator[None]:
+        # The writing DataFrame may belong to another session (a streaming
+        # micro-batch runs in a clone), so the mode is set on its own session.
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        sessions = {id(s): s for s in (self.spark, df.sparkSession)}.values()
+        before = [(s, s.conf.get(key)) for s in sessions]
+        for s, _ in before:
+            s.conf.set(key, mode)
         try:
             yield
         finally:
-            self.spark.conf.set(key, before)
+            for s, value in before:
+                s.conf.set(key, value)
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
         """Replace exactly the partitions that ``df`` holds rows for."""
-        with self._dynamic_overwrite():
+        with self._overwrite_mode(df, "dynamic"):
             self._prepared(name, df).write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(name)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table's contents; ``df`` must not read the table itself."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "static")
-        try:
+        with self._overwrite_mode(df, "static"):
             self._prepared(name, df).write.insertInto(name, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
         self.spark.catalog.refreshTable(name)
 
     def append_absent(self, name: str, df: DataFrame, key: Sequence[str],

@@ -62,6 +62,19 @@ def reason_flags(ms: Column, fetched_at: Column) -> dict[str, Column]:
 
 
 def reasons(ms: Column, fetched_at: Column) -> Column:
-    """Array of the reasons that apply, in :data:`REASONS` order; empty if valid."""
+    """Array of the reasons that apply, in :data:`REASONS` order; empty if valid.
+
+    Built with ``concat`` of one-element arrays rather than a filter lambda,
+    so the expression stays inside whole-stage code generation.
+    """
     flags = reason_flags(ms, fetched_at)
-    return F.array_compact(F.array(*[F.when(flags[r], F.lit(r)) for r in REASONS]))
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(flags[r], F.array(F.lit(r))).otherwise(empty) for r in REASONS])
+
+
+def is_valid(ms: Column, fetched_at: Column) -> Column:
+    """True when no reason applies, as one boolean expression."""
+    bad = F.lit(False)
+    for flag in reason_flags(ms, fetched_at).values():
+        bad = bad | flag
+    return ~bad

@@ -7,14 +7,15 @@ object with a string ``code`` for kucoin) before the elements are cast to
 numeric string or number gives its value, ``"NaN"`` gives NaN and anything
 else gives NULL, which validation reports as a missing field.
 
-Exchanges are registered in :data:`DECODERS`; :func:`unify_exchanges` routes
-each page to its exchange's decoder and unions the results by name.
+Exchanges are registered in :data:`EXCHANGES` with their payload format.
+:func:`decode_pages` handles every registered exchange in one pass over the
+pages, routing each page by its exchange, and returns candle rows and
+failed-page rows together so a load parses each body once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,31 @@ from candleworks.schemas import DECODED_COLUMNS
 KUCOIN_OK = "200000"
 
 
+@dataclass(frozen=True)
+class ExchangeFormat:
+    """Where an exchange's payload keeps its candles and fields.
+
+    ``envelope`` is False when the body is the candle array itself and True
+    when it is an object ``{"code": ..., "data": [...]}`` whose ``code`` must
+    equal ``ok_code``.  ``fields`` maps each measure to its array position and
+    ``time_scale`` turns field 0 into epoch milliseconds.
+    """
+
+    envelope: bool
+    fields: dict[str, int]
+    time_scale: int
+    ok_code: str | None = None
+
+
+# Registry of exchange payload formats, by the exchange name pages carry.
+EXCHANGES: dict[str, ExchangeFormat] = {
+    "binance": ExchangeFormat(envelope=False, time_scale=1,
+                              fields={"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}),
+    "kucoin": ExchangeFormat(envelope=True, time_scale=1000, ok_code=KUCOIN_OK,
+                             fields={"open": 1, "close": 2, "high": 3, "low": 4, "volume": 5}),
+}
+
+
 def _number(field: Column) -> Column:
     return field.try_cast("double")
 
@@ -36,83 +62,113 @@ def _whole_number(field: Column) -> Column:
     return F.coalesce(field.try_cast("bigint"), F.when(whole, as_double.cast("bigint")))
 
 
-def _no_null_element(arr: Column) -> Column:
+def _all_arrays(arr: Column) -> Column:
     return arr.isNotNull() & ~F.exists(arr, lambda e: e.isNull())
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("_v", F.try_parse_json("body"))
-
-
-def binance_elements(pages: DataFrame) -> Column:
-    """Elements of a binance body when it is an array of arrays, else NULL."""
-    arr = F.try_variant_get(F.col("_v"), "$", "array<array<string>>")
-    return F.when(_no_null_element(arr), arr)
-
-
-def kucoin_code(pages: DataFrame) -> tuple[Column, Column]:
-    """(code is a JSON string, code as text) of a kucoin envelope."""
-    code_v = F.try_variant_get(F.col("_v"), "$.code", "variant")
-    is_string = F.coalesce(F.schema_of_variant(code_v) == F.lit("STRING"), F.lit(False))
-    return is_string, F.try_variant_get(F.col("_v"), "$.code", "string")
-
-
-def kucoin_elements(pages: DataFrame) -> Column:
-    """Candle arrays of a successful kucoin envelope, else NULL."""
-    is_string, code = kucoin_code(pages)
-    data = F.try_variant_get(F.col("_v"), "$.data", "array<array<string>>")
-    ok = is_string & (code == F.lit(KUCOIN_OK)) & _no_null_element(data)
-    return F.when(ok, data)
-
-
-def _explode(pages: DataFrame, exchange: str, elements: Callable[[DataFrame], Column],
-             fields: dict[str, Column], ms_scale: int) -> DataFrame:
-    ok = (pages.filter((F.col("exchange") == F.lit(exchange)) & (F.col("http_status") == F.lit(200)))
-               .select("page_id", "symbol", "fetched_at", "body"))
-    parsed = _parsed(ok)
-    rows = parsed.select("page_id", "symbol", "fetched_at",
-                         F.posexplode(elements(parsed)).alias("pos", "_e"))
-    ts = _whole_number(F.get(F.col("_e"), 0))
-    if ms_scale != 1:
-        ts = F.try_multiply(ts, F.lit(ms_scale))
-    decoded = rows.select(
-        "page_id", F.col("pos").cast("int").alias("pos"), ts.alias("timestamp"),
-        *[_number(F.get(F.col("_e"), idx)).alias(name) for name, idx in fields.items()],
-        "symbol", F.lit("1m").alias("interval"), F.lit(exchange).alias("exchange"), "fetched_at",
-    ).select(*DECODED_COLUMNS)
-    # A page landed twice holds identical rows under one page_id; distinct
-    # keeps one copy after decoding, so bodies are never shuffled.
-    return decoded.distinct()
+def _candidates(name: str, fmt: ExchangeFormat, v: Column) -> dict[str, Column]:
+    """Columns read once from a parsed body of exchange ``name``: its candle
+    arrays and, for an envelope, the code and whether it is a JSON string."""
+    mine = F.col("exchange") == F.lit(name)
+    if not fmt.envelope:
+        return {f"_arr_{name}": F.when(mine, F.try_variant_get(v, "$", "array<array<string>>"))}
+    code_v = F.try_variant_get(v, "$.code", "variant")
+    return {
+        f"_arr_{name}": F.when(mine, F.try_variant_get(v, "$.data", "array<array<string>>")),
+        f"_code_{name}": F.when(mine, F.try_variant_get(v, "$.code", "string")),
+        f"_code_is_string_{name}": F.when(mine, F.schema_of_variant(code_v) == F.lit("STRING")),
+    }
+
+
+def _shape_detail(name: str, fmt: ExchangeFormat) -> Column:
+    """Failure detail of an HTTP-200 body of exchange ``name``, NULL when it has the right shape."""
+    arrays_ok = _all_arrays(F.col(f"_arr_{name}"))
+    if not fmt.envelope:
+        return F.when(~arrays_ok, F.lit("unparsable"))
+    is_string = F.coalesce(F.col(f"_code_is_string_{name}"), F.lit(False))
+    ok = is_string & (F.col(f"_code_{name}") == F.lit(fmt.ok_code)) & arrays_ok
+    return F.when(~is_string, F.lit("unparsable")).when(~ok, F.lit("envelope_error"))
+
+
+def _by_exchange(exchanges: dict[str, ExchangeFormat], pick) -> Column:
+    expr = F.lit(None)
+    for name, fmt in exchanges.items():
+        expr = F.when(F.col("exchange") == F.lit(name), pick(name, fmt)).otherwise(expr)
+    return expr
+
+
+def decode_pages(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
+    """Candle rows and failed-page rows of every page of a registered exchange.
+
+    A candle row has ``pos`` set and ``detail`` NULL.  A failed page gives one
+    row with ``pos`` NULL and ``detail`` one of ``no_response``,
+    ``http_error``, ``no_body``, ``unparsable`` or ``envelope_error``; a page
+    that parses but holds no candles gives no row.  Pages landed twice give
+    their rows twice (see :func:`candles` and :func:`failures`).
+
+    Each body is parsed and converted once: the projections are staged so
+    the parsed value and the candle arrays are computed before they are
+    used several times.
+    """
+    exchanges = exchanges or EXCHANGES
+    keep = ["page_id", "exchange", "symbol", "fetched_at"]
+    parsed = (pages.filter(F.col("exchange").isin(*exchanges))
+              .select(*keep, "http_status", F.col("body").isNull().alias("_no_body"),
+                      F.try_parse_json("body").alias("_v")))
+    read: dict[str, Column] = {}
+    for name, fmt in exchanges.items():
+        read.update(_candidates(name, fmt, F.col("_v")))
+    shaped = parsed.select(*keep, "http_status", "_no_body", *[c.alias(n) for n, c in read.items()])
+    detail = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
+              .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
+              .when(F.col("_no_body"), F.lit("no_body"))
+              .otherwise(_by_exchange(exchanges, lambda name, fmt: _shape_detail(name, fmt))))
+    routed = (shaped.withColumn("detail", detail)
+              .select(*keep, "detail", F.when(F.col("detail").isNull(), _by_exchange(
+                  exchanges, lambda name, fmt: F.col(f"_arr_{name}"))).alias("_elements")))
+    exploded = routed.select(*keep, "detail", F.posexplode_outer("_elements").alias("pos", "_e"))
+    rows = exploded.filter(F.col("detail").isNotNull() | F.col("pos").isNotNull())
+    e = F.col("_e")
+    ts = _whole_number(F.get(e, 0))
+    ts = _by_exchange(exchanges, lambda name, fmt: ts if fmt.time_scale == 1
+                      else F.try_multiply(ts, F.lit(fmt.time_scale)))
+    measures = {m: _by_exchange(exchanges, lambda name, fmt, m=m: _number(F.get(e, fmt.fields[m])))
+                for m in ("open", "high", "low", "close", "volume")}
+    return rows.select(
+        "page_id", F.col("pos").cast("int").alias("pos"), ts.cast("long").alias("timestamp"),
+        *[c.cast("double").alias(m) for m, c in measures.items()],
+        "symbol", F.lit("1m").alias("interval"), "exchange", "fetched_at", "detail")
+
+
+def candles(decoded: DataFrame) -> DataFrame:
+    """Candle rows of :func:`decode_pages`, one copy of a page landed twice."""
+    return decoded.filter(F.col("pos").isNotNull()).select(*DECODED_COLUMNS).distinct()
+
+
+def failures(decoded: DataFrame) -> DataFrame:
+    """Failed pages of :func:`decode_pages`, one row per page."""
+    return (decoded.filter(F.col("detail").isNotNull())
+            .select("page_id", "exchange", "symbol", "fetched_at",
+                    F.lit("bad_page").alias("reason"), "detail").distinct())
 
 
 def decode_binance(pages: DataFrame) -> DataFrame:
     """Binance pages to candles: fields are time (ms), open, high, low, close, volume."""
-    fields = {"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}
-    return _explode(pages, "binance", binance_elements, fields, 1)
+    return candles(decode_pages(pages, {"binance": EXCHANGES["binance"]}))
 
 
 def decode_kucoin(pages: DataFrame) -> DataFrame:
     """Kucoin pages to candles: fields are time (s), open, close, high, low, volume."""
-    fields = {"open": 1, "close": 2, "high": 3, "low": 4, "volume": 5}
-    return _explode(pages, "kucoin", kucoin_elements, fields, 1000)
+    return candles(decode_pages(pages, {"kucoin": EXCHANGES["kucoin"]}))
 
 
-# Registry of exchange decoders: exchange name -> pages-to-candles function.
-DECODERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "binance": decode_binance,
-    "kucoin": decode_kucoin,
-}
-
-
-def unify_exchanges(pages: DataFrame,
-                    decoders: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
-    """All pages through their exchange's decoder, as one candle schema.
+def unify_exchanges(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
+    """All pages routed to their exchange's format, as one candle schema.
 
     Pages of unregistered exchanges give no rows.  The same candle from
     overlapping pages appears once per page; deduplication happens on load.
     """
-    parts = [decode(pages) for decode in (decoders or DECODERS).values()]
-    return reduce(DataFrame.unionByName, parts)
+    return candles(decode_pages(pages, exchanges))
 
 
 def quarantine_pages(pages: DataFrame) -> DataFrame:
@@ -124,19 +180,4 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     that is not an array of arrays).  Pages that parse but hold no candles
     are not failures.
     """
-    parsed = _parsed(pages.filter(F.col("exchange").isin(*DECODERS)))
-    binance_ok = binance_elements(parsed).isNotNull()
-    is_string, code = kucoin_code(parsed)
-    kucoin_data = kucoin_elements(parsed).isNotNull()
-    is_binance = F.col("exchange") == F.lit("binance")
-    detail = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
-              .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
-              .when(F.col("body").isNull(), F.lit("no_body"))
-              .when(is_binance & ~binance_ok, F.lit("unparsable"))
-              .when(~is_binance & ~is_string, F.lit("unparsable"))
-              .when(~is_binance & ~kucoin_data, F.lit("envelope_error")))
-    failed = (parsed.select("page_id", "exchange", "symbol", "fetched_at", detail.alias("detail"))
-              .filter(F.col("detail").isNotNull()))
-    return (failed.distinct()
-            .select("page_id", "exchange", "symbol", "fetched_at",
-                    F.lit("bad_page").alias("reason"), "detail"))
+    return failures(decode_pages(pages))

@@ -25,7 +25,7 @@ def check_decoded(decoded: DataFrame) -> DataFrame:
     """Decoded candles with ``reasons`` and ``is_valid``; timestamps are already ms."""
     ms = epochs.to_ms(F.col("timestamp"))
     return (decoded.withColumn("reasons", quality.reasons(ms, F.col("fetched_at")))
-                   .withColumn("is_valid", F.size("reasons") == F.lit(0)))
+                   .withColumn("is_valid", quality.is_valid(ms, F.col("fetched_at"))))
 
 
 def rejected_candles(decoded: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def with_checks(raw: DataFrame) -> DataFrame:
     ms = epochs.to_ms(F.col("timestamp"))
     return (raw.withColumn("ms", ms)
                .withColumn("reasons", quality.reasons(F.col("ms"), F.col("fetched_at")))
-               .withColumn("is_valid", F.size("reasons") == F.lit(0)))
+               .withColumn("is_valid", quality.is_valid(F.col("ms"), F.col("fetched_at"))))
 
 
 def validate_candles(raw: DataFrame) -> DataFrame:

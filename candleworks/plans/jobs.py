@@ -151,9 +151,10 @@ def new_bronze_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and symbol: pages, failed pages, received, rejected, duplicate, inserted."""
     pages = tables.kline_pages(spark, data_dir)
-    decoded = decode.unify_exchanges(pages)
+    parsed = decode.decode_pages(pages)
+    decoded = decode.candles(parsed)
     appended = ingest.new_bronze_rows(decoded, _clean(spark, data_dir))
-    return ingest.load_summary(pages, decoded, decode.quarantine_pages(pages), appended)
+    return ingest.load_summary(pages, decoded, decode.failures(parsed), appended)
 
 
 def pages_vs_bronze_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from candleworks import session as sessions
 from candleworks.functions import epochs
 from candleworks.operators import bars as bar_ops
 from candleworks.operators import decode, ingest, timedim
-from candleworks.operators.dedupe import first_arrival
+from candleworks.operators.dedupe import clean_candles, first_arrival
 from candleworks.operators.validation import with_checks
 from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS, DIM_COLUMNS
 from candleworks.sources import tables
@@ -59,11 +59,10 @@ def quarantine_raw(store: MedallionStore, raw: DataFrame, load_id: str) -> None:
 
 def seed_bronze(store: MedallionStore, raw: DataFrame, load_id: str = "history") -> DataFrame:
     """Load the valid one-minute candles of a raw history into bronze, first arrival per key."""
-    valid = (with_checks(raw).filter(F.col("is_valid") & (F.col("interval") == F.lit("1m")))
-             .withColumn("timestamp", F.col("ms")))
-    rows = first_arrival(valid, BRONZE_KEY, ["ingest_id"]).select(
+    rows = clean_candles(raw).select(
         *CANDLE_COLUMNS, "ingest_id", F.lit(None).cast("long").alias("page_id"),
-        F.lit(None).cast("int").alias("pos"), "fetched_at", F.lit(load_id).alias("load_id"))
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("long").alias("fetched_at"),
+        F.lit(load_id).alias("load_id"))
     return store.append_absent(store.raw_ohlc, _candle_date(rows), BRONZE_KEY, "candle_date")
 
 
@@ -76,9 +75,12 @@ def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None =
     Re-running the same load appends nothing.
     """
     load_id = load_id or uuid.uuid4().hex
-    quarantined = decode.quarantine_pages(pages).withColumn("load_id", F.lit(load_id))
+    # Bodies are parsed once; the checkpoint keeps the decoded rows so the
+    # quarantine, the rejects, the append and the summary all reuse them.
+    parsed = decode.decode_pages(pages).checkpoint(eager=True)
+    quarantined = decode.failures(parsed).withColumn("load_id", F.lit(load_id))
     store.overwrite_partitions(store.quarantine_pages, quarantined)
-    decoded = decode.unify_exchanges(pages)
+    decoded = decode.candles(parsed)
     rejected = (ingest.rejected_candles(decoded)
                 .select(F.lit("page").alias("source"), F.lit(None).cast("long").alias("ingest_id"),
                         "page_id", "pos", *CANDLE_COLUMNS, "fetched_at",
@@ -88,8 +90,7 @@ def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None =
         *CANDLE_COLUMNS, F.lit(None).cast("long").alias("ingest_id"), "page_id", "pos", "fetched_at",
         F.lit(load_id).alias("load_id"))
     appended = store.append_absent(store.raw_ohlc, _candle_date(candidates), BRONZE_KEY, "candle_date")
-    summary = ingest.load_summary(pages, decoded, store.table(store.quarantine_pages)
-                                  .filter(F.col("load_id") == F.lit(load_id)), appended)
+    summary = ingest.load_summary(pages, decoded, decode.failures(parsed), appended)
     store.overwrite_partitions(store.load_summary, summary.withColumn("load_id", F.lit(load_id)))
     return appended
 

@@ -199,15 +199,18 @@ class MedallionStore:
                       partition: str | None = None) -> DataFrame:
         """Append the rows of ``df`` whose key the table lacks; return them.
 
-        ``df`` must hold one row per key.  With a ``partition`` column the
-        table is read only in the partitions ``df`` touches.  The new rows are
-        checkpointed before the write, so what is returned is exactly what was
-        appended and the table is never read while it is written.
+        ``df`` must hold one row per key.  It is checkpointed first, so it is
+        computed once however often it is read below.  With a ``partition``
+        column the table is read only in the partitions ``df`` touches.  The
+        new rows are checkpointed before the write, so what is returned is
+        exactly what was appended and the table is never read while it is
+        written.
         """
+        incoming = df.checkpoint(eager=True)
         target = self.table(name)
         if partition is not None:
-            values = [r[0] for r in df.select(partition).distinct().collect()]
+            values = [r[0] for r in incoming.select(partition).distinct().collect()]
             target = target.filter(F.col(partition).isin(values)) if values else target.limit(0)
-        fresh = df.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
+        fresh = incoming.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
         self.append(name, fresh)
         return fresh

@@ -22,10 +22,15 @@ def test_no_python_evaluation(spark, sf001, name):
 
 
 def test_dedupe_aggregates_before_the_shuffle(spark, sf001):
-    df = jobs.dedupe_candles(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().treeString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        df = jobs.dedupe_candles(spark, sf001)
+        text = df._jdf.queryExecution().executedPlan().treeString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "partial_min_by" in text
-    assert "PushedFilters: [IsNotNull(interval), EqualTo(interval,1m)]" in text
+    pushed = text[text.index("PushedFilters: ["):].split("]", 1)[0]
+    assert "EqualTo(interval,1m)" in pushed and "IsNotNull(open)" in pushed
 
 
 def test_bars_read_only_needed_columns(spark, sf001):

@@ -12,25 +12,17 @@ MINUTE_MS = 60_000
 PAGE_MINUTES = {"binance": 1000, "kucoin": 1500}
 
 
-def plan_backfill_pages(requests: DataFrame, series: DataFrame, open_end_ms: int) -> DataFrame:
-    """One row per page of every requested range.
+def explode_pages(ranges: DataFrame, series: DataFrame) -> DataFrame:
+    """Tile ``(request_id, series_id, lo, hi)`` ranges with exchange-sized pages.
 
-    Requests with equal ``(series_id, range_start, range_end)`` count once,
-    under the lowest ``request_id``.  A NULL end means ``open_end_ms``; a
-    reversed range is swapped.  The range covers the minute starts ``m`` with
-    ``start <= m < end``; pages of the exchange's size tile it from the first
-    such minute, the last one cut at the range end.
+    A range covers the minute starts ``m`` with ``lo <= m < hi``; pages of
+    the series' exchange size tile it from the first such minute, the last
+    one cut at the range end.  Ranges without a minute give no page.
     """
-    uniq = (requests.groupBy("series_id", "range_start", "range_end")
-            .agg(F.min("request_id").alias("request_id")))
-    end0 = F.coalesce(F.col("range_end"), F.lit(open_end_ms))
-    lo = F.least(F.col("range_start"), end0)
-    hi = F.greatest(F.col("range_start"), end0)
-    spans = uniq.select("request_id", "series_id", lo.alias("lo"), hi.alias("hi"))
     first = F.ceil(F.col("lo") / F.lit(MINUTE_MS)).cast("long") * F.lit(MINUTE_MS)
     last_start = F.floor((F.col("hi") - F.lit(1)) / F.lit(MINUTE_MS)).cast("long") * F.lit(MINUTE_MS)
-    spans = spans.select("request_id", "series_id", first.alias("f"),
-                         (last_start + F.lit(MINUTE_MS)).alias("e"))
+    spans = ranges.select("request_id", "series_id", first.alias("f"),
+                          (last_start + F.lit(MINUTE_MS)).alias("e"))
     reg = series.select("series_id", "exchange", "symbol", "base_asset", "quote_asset")
     page_minutes = F.when(F.col("exchange") == F.lit("kucoin"), F.lit(PAGE_MINUTES["kucoin"])) \
                     .when(F.col("exchange") == F.lit("binance"), F.lit(PAGE_MINUTES["binance"]))
@@ -39,10 +31,9 @@ def plan_backfill_pages(requests: DataFrame, series: DataFrame, open_end_ms: int
          .filter(F.col("step").isNotNull()))
     n_pages = F.ceil((F.col("e") - F.col("f")) / F.col("step")).cast("int")
     pages = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), n_pages - F.lit(1))))
-    start = F.col("f") + F.col("page_no").cast("long") * F.col("step")
-    pages = pages.withColumn("page_start", start)
+    pages = pages.withColumn("page_start", F.col("f") + F.col("page_no").cast("long") * F.col("step"))
     return pages.select(
-        "request_id", "series_id", F.col("page_no").cast("int").alias("page_no"), "exchange",
+        "request_id", "series_id", F.col("page_no").cast("int").alias("page_no"), "exchange", "symbol",
         request_symbol(F.col("exchange"), F.col("symbol"), F.col("base_asset"),
                        F.col("quote_asset")).alias("request_symbol"),
         "page_start",
@@ -50,3 +41,38 @@ def plan_backfill_pages(requests: DataFrame, series: DataFrame, open_end_ms: int
         F.when(F.col("exchange") == F.lit("kucoin"), F.floor(F.col("page_start") / F.lit(1000)).cast("long"))
          .otherwise(F.col("page_start")).alias("start_param"),
     )
+
+
+def plan_backfill_pages(requests: DataFrame, series: DataFrame, open_end_ms: int) -> DataFrame:
+    """One row per page of every requested backfill range.
+
+    Requests with equal ``(series_id, range_start, range_end)`` count once,
+    under the lowest ``request_id``.  A NULL end means ``open_end_ms``; a
+    reversed range is swapped.
+    """
+    uniq = (requests.groupBy("series_id", "range_start", "range_end")
+            .agg(F.min("request_id").alias("request_id")))
+    end0 = F.coalesce(F.col("range_end"), F.lit(open_end_ms))
+    ranges = uniq.select("request_id", "series_id",
+                         F.least(F.col("range_start"), end0).alias("lo"),
+                         F.greatest(F.col("range_start"), end0).alias("hi"))
+    return explode_pages(ranges, series).drop("symbol")
+
+
+def plan_catch_up_pages(series: DataFrame, latest: DataFrame, now_ms: int) -> DataFrame:
+    """Pages from each active series' newest stored candle up to ``now_ms``.
+
+    ``latest`` holds ``(symbol, exchange, last_ts)``.  A series with history
+    resumes at the minute after its newest candle; one without history
+    starts at its listing time when known.  Every page is independent, so
+    the whole gap is fetched in one parallel round instead of one request
+    after another.
+    """
+    active = series.filter(F.col("is_active"))
+    j = active.join(latest, ["symbol", "exchange"], "left")
+    listed_ms = (F.unix_micros(F.col("listed_at")) / F.lit(1000)).cast("long")
+    lo = F.coalesce(F.col("last_ts") + F.lit(MINUTE_MS), listed_ms)
+    ranges = (j.select(F.col("series_id").alias("request_id"), "series_id", lo.alias("lo"),
+                       F.lit(now_ms).cast("long").alias("hi"))
+              .filter(F.col("lo").isNotNull()))
+    return explode_pages(ranges, series)

@@ -283,3 +283,40 @@ def publish_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _silver(spark, data_dir, "publish_gold")
     refresh_rollups(store)
     return publish_gold(store)
+
+
+def medallion_inventory(store: MedallionStore) -> DataFrame:
+    """Every table and view of the store scanned by name: layer, name, columns and rows.
+
+    One aggregate per table, unioned lazily; nothing is collected.
+    """
+    names = [store.raw_ohlc, store.quarantine_pages, store.rejected_candles, store.load_summary,
+             store.fact_candles, store.dim_time, *[store.bars(tf) for tf in epochs.TIMEFRAMES],
+             *[store.gold_view(tf) for tf in epochs.TIMEFRAMES]]
+    parts = []
+    for name in names:
+        db, table = name.split(".")
+        layer = store._layer[db]
+        cols = ",".join(store.columns(name))
+        parts.append(store.table(name).agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(layer).alias("layer"), F.lit(table).alias("table"),
+                             F.lit(cols).alias("columns"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def medallion_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the layers and typed tables twice (re-runnable), run one full load, list the tables.
+
+    Bronze gets the clean history of ``raw_ohlc`` and one load of the landed
+    pages; silver the dimension, facts and bars; gold the five views.
+    """
+    store = new_store(spark, "medallion_tables")
+    store.create()
+    seed_bronze(store, tables.raw_ohlc(spark, data_dir))
+    ingest_pages(store, tables.kline_pages(spark, data_dir))
+    bronze = store.table(store.raw_ohlc)
+    load_dim_time(store, bronze)
+    promote_fact(store, bronze)
+    refresh_rollups(store)
+    store.publish_gold_views()
+    return medallion_inventory(store)

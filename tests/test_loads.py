@@ -105,3 +105,15 @@ def test_seeded_bronze_wins_over_pages(spark, scratch):
     kept = store.table(store.raw_ohlc).filter((F.col("timestamp") == T0) & (F.col("exchange") == "binance"))
     assert _rows(kept, ["close"]) == [(103.0,)]
     assert set(store.table(store.raw_ohlc).columns) >= set(CANDLE_COLUMNS)
+
+
+def test_medallion_inventory_scans_every_table(spark, scratch):
+    store = _store(spark, scratch)
+    store.create()
+    loads.promote_fact(store, golden_raw(spark))
+    loads.refresh_rollups(store)
+    store.publish_gold_views()
+    inv = {(r.layer, r.table): r.rows for r in loads.medallion_inventory(store).collect()}
+    assert inv[("silver", "fact_candles")] == 8
+    assert inv[("gold", "v_ohlc_1d")] == inv[("silver", "mv_ohlc_1d")] == 5
+    assert len(inv) == 16

@@ -157,16 +157,16 @@ def refresh_rollups(store: MedallionStore) -> None:
         store.replace(store.bars(tf), _bars_for_store(fact, tf))
 
 
-def touched_periods(candles: DataFrame, timeframe: str) -> list:
-    """Months (first days) whose stored bars of ``timeframe`` a batch of candles touches.
+def touched_periods(candles: DataFrame, timeframes: tuple[str, ...] = epochs.TIMEFRAMES) -> dict[str, list]:
+    """Months (first days) whose stored bars a batch of candles touches, per timeframe.
 
     A week belongs to the month it starts in, so a candle early in a month
-    can touch the previous month's weekly partition.  The list is bounded by
-    the months the batch spans.
+    can touch the previous month's weekly partition.  One pass over the
+    batch; the lists are bounded by the months the batch spans.
     """
-    start = epochs.bucket_start(F.col("timestamp"), timeframe)
-    months = candles.select(_period(start).alias("p")).distinct().collect()
-    return sorted(r["p"] for r in months if r["p"] is not None)
+    cols = [_period(epochs.bucket_start(F.col("timestamp"), tf)).alias(f"p_{tf}") for tf in timeframes]
+    rows = candles.select(*cols).distinct().collect()
+    return {tf: sorted({r[f"p_{tf}"] for r in rows if r[f"p_{tf}"] is not None}) for tf in timeframes}
 
 
 def refresh_touched(store: MedallionStore, batch_candles: DataFrame,
@@ -176,15 +176,15 @@ def refresh_touched(store: MedallionStore, batch_candles: DataFrame,
     Each touched month is recomputed whole from the fact table (reading a week
     past its end for weekly bars), then swapped in with a dynamic partition
     overwrite, so the result equals a full rebuild and a retry gives the same
-    bars.  Returns the touched months per timeframe.
+    bars.  The recomputation reads the fact table, never the bar table it
+    replaces.  Returns the touched months per timeframe.
     """
     import datetime as dt
 
-    touched: dict[str, list] = {}
+    touched = touched_periods(batch_candles, timeframes)
     fact = store.table(store.fact_candles)
     for tf in timeframes:
-        months = touched_periods(batch_candles, tf)
-        touched[tf] = months
+        months = touched[tf]
         if not months:
             continue
         # Partition pruning on the fact table: each month plus a week of spill.
@@ -193,9 +193,8 @@ def refresh_touched(store: MedallionStore, batch_candles: DataFrame,
             nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
             cond = cond | ((F.col("candle_date") >= F.lit(m)) &
                            (F.col("candle_date") < F.lit(nxt + dt.timedelta(days=7))))
-        scope = fact.filter(cond)
-        recomputed = _bars_for_store(scope, tf).filter(F.col("period").isin(months))
-        store.overwrite_partitions(store.bars(tf), recomputed.checkpoint(eager=True))
+        recomputed = _bars_for_store(fact.filter(cond), tf).filter(F.col("period").isin(months))
+        store.overwrite_partitions(store.bars(tf), recomputed)
     return touched
 
 

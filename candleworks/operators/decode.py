@@ -24,6 +24,8 @@ from candleworks.schemas import DECODED_COLUMNS
 
 # Kucoin's success code in the response envelope.
 KUCOIN_OK = "200000"
+# Candle measures in canonical order, after the open time.
+MEASURES = ("open", "high", "low", "close", "volume")
 
 
 @dataclass(frozen=True)
@@ -128,15 +130,18 @@ def decode_pages(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None =
                   exchanges, lambda name, fmt: F.col(f"_arr_{name}"))).alias("_elements")))
     exploded = routed.select(*keep, "detail", F.posexplode_outer("_elements").alias("pos", "_e"))
     rows = exploded.filter(F.col("detail").isNotNull() | F.col("pos").isNotNull())
-    e = F.col("_e")
-    ts = _whole_number(F.get(e, 0))
-    ts = _by_exchange(exchanges, lambda name, fmt: ts if fmt.time_scale == 1
-                      else F.try_multiply(ts, F.lit(fmt.time_scale)))
-    measures = {m: _by_exchange(exchanges, lambda name, fmt, m=m: _number(F.get(e, fmt.fields[m])))
-                for m in ("open", "high", "low", "close", "volume")}
-    return rows.select(
+    # One CASE per element puts its fields in canonical order (time, open,
+    # high, low, close, volume); each field is then read once by position.
+    canonical = _by_exchange(exchanges, lambda name, fmt: F.array(
+        F.get(F.col("_e"), 0), *[F.get(F.col("_e"), fmt.fields[m]) for m in MEASURES]))
+    scale = _by_exchange(exchanges, lambda name, fmt: F.lit(fmt.time_scale).cast("long"))
+    ordered = rows.select("page_id", "pos", "symbol", "exchange", "fetched_at", "detail",
+                          canonical.alias("_f"), scale.alias("_scale"))
+    f = F.col("_f")
+    ts = F.try_multiply(_whole_number(f[0]), F.col("_scale"))
+    return ordered.select(
         "page_id", F.col("pos").cast("int").alias("pos"), ts.cast("long").alias("timestamp"),
-        *[c.cast("double").alias(m) for m, c in measures.items()],
+        *[_number(f[i + 1]).alias(m) for i, m in enumerate(MEASURES)],
         "symbol", F.lit("1m").alias("interval"), "exchange", "fetched_at", "detail")
 
 

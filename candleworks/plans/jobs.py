@@ -139,19 +139,26 @@ def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.quarantine_pages(tables.kline_pages(spark, data_dir))
 
 
+def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Decoded once and checkpointed: bodies are parsed a single time, and the
+    # candle checks downstream read plain columns instead of being pushed into
+    # (and multiplied inside) the decoding expressions.
+    return decode.decode_pages(tables.kline_pages(spark, data_dir)).checkpoint(eager=True)
+
+
 def new_bronze_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles a load of the landed pages would append to bronze (not stored).
 
     Bronze is taken to hold the clean candles of ``raw_ohlc``.
     """
-    decoded = decode.unify_exchanges(tables.kline_pages(spark, data_dir))
+    decoded = decode.candles(_decoded_pages(spark, data_dir))
     return ingest.new_bronze_rows(decoded, _clean(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange and symbol: pages, failed pages, received, rejected, duplicate, inserted."""
     pages = tables.kline_pages(spark, data_dir)
-    parsed = decode.decode_pages(pages)
+    parsed = _decoded_pages(spark, data_dir)
     decoded = decode.candles(parsed)
     appended = ingest.new_bronze_rows(decoded, _clean(spark, data_dir))
     return ingest.load_summary(pages, decoded, decode.failures(parsed), appended)
@@ -159,7 +166,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_vs_bronze_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles present in both landed pages and bronze whose values disagree."""
-    decoded = decode.unify_exchanges(tables.kline_pages(spark, data_dir))
+    decoded = decode.candles(_decoded_pages(spark, data_dir))
     return ingest.pages_vs_bronze_diff(decoded, _clean(spark, data_dir))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.shingles import common_count, mix, shingle_sets
-from candleworks.llm.storage import written
+from candleworks.llm.storage import perhaps_among, written
 from candleworks.llm.text_bytes import text_slices
 
 HALF_KEYS = 12
@@ -122,7 +122,8 @@ def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     members = pairs.join(blocks, "pivot").select("pivot", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), F.lit(1).alias("place"), F.col("doc_id").alias("member"))
     heads = blocks.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("place"), F.col("pivot").alias("member"))
     wanted = written(members.unionByName(heads), "near_blocks")
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, F.col("doc_id") == F.col("member"))
+    near = perhaps_among(docs.select(F.col("doc_id").cast("long"), "text"), wanted.select("member"))
+    rows = near.join(wanted, F.col("doc_id") == F.col("member"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ids, sets = None, [], []

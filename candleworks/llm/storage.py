@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from candleworks.session import new_run_dir
 
+ID_SLOTS = 1 << 20
+
 
 def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     """Write the rows as Parquet under the session's checkpoint folder and read them back.
@@ -15,3 +18,17 @@ def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def perhaps_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most documents whose doc_id is not in the one column of `ids`, without moving any text.
+
+    The ids are hashed to 2**20 slots at most, so what is broadcast is bounded whatever their
+    number; an exact join must follow. With many more ids than slots nearly all rows stay.
+    """
+
+    def slot(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column.cast("long")), F.lit(ID_SLOTS)).cast("int")
+
+    slots = ids.select(slot(F.col(ids.columns[0])).alias("id_slot")).distinct()
+    return docs.join(F.broadcast(slots), slot(docs["doc_id"]) == F.col("id_slot"), "left_semi")

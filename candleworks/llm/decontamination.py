@@ -27,7 +27,7 @@ SHORTEST = 5
 MIN_SHARE = 0.5
 MIN_WINDOWS = 6
 FILTER_BITS = 1 << 23
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 # Number words and units of measure that stand for a value in a question.
 NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half".split())
@@ -53,12 +53,15 @@ class TemplateReader:
 
     def __init__(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._rows: list[tuple[int, int, int]] = []
+        self._rows = np.zeros((0, 3), dtype=np.uint64)
 
-    def _row(self, raw: bytes) -> tuple[int, int, int]:
-        low, kind, capital, ends = _word(raw)
-        code = int.from_bytes(_digest(low), "little") if low else 0
-        return code, kind, capital | ends << 1
+    def _learn(self, new: list[bytes]) -> None:
+        rows = np.zeros((len(new), 3), dtype=np.uint64)
+        for k, raw in enumerate(new):
+            low, kind, capital, ends = _word(raw)
+            rows[k] = int.from_bytes(_digest(low), "little") if low else 0, kind, capital | ends << 1
+        self._known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
+        self._rows = np.concatenate([self._rows, rows])
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Template codes, slot values (0 for plain words) and where each text's words begin."""
@@ -74,15 +77,11 @@ class TemplateReader:
         # Pieces hold the white space behind a word too; one distinct piece is read once.
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
         if len(self._rows) > KEPT_WORDS:
-            self._known, self._rows = {}, []
-        at = []
-        for piece in pieces.dictionary.to_pylist():
-            raw = piece.strip(b" \t\n\r\x0b\x0c")
-            if raw not in self._known:
-                self._known[raw] = len(self._rows)
-                self._rows.append(self._row(raw))
-            at.append(self._known[raw])
-        table = np.array([self._rows[k] for k in at], dtype=np.uint64)[pieces.indices.to_numpy()]
+            self._known, self._rows = {}, self._rows[:0]
+        words = [piece.strip(b" \t\n\r\x0b\x0c") for piece in pieces.dictionary.to_pylist()]
+        self._learn(list(dict.fromkeys(w for w in words if w not in self._known)))
+        at = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
+        table = self._rows[at[pieces.indices.to_numpy()]]
         code, kind, flags = table[:, 0], table[:, 1].astype(np.int64), table[:, 2]
         bounds = np.searchsorted(starts, offsets)
         lines = np.cumsum(data == 10)[starts]

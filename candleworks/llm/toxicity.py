@@ -245,7 +245,8 @@ def held_out(doc_id: Column) -> Column:
 
 def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on the labelled documents outside the held-out fifth, then score all documents."""
-    known = docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "toxic"), "doc_id")
+    # Labels grow with the documents, so both sides are dealt out by id at every size.
+    known = docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "toxic").hint("merge"), "doc_id")
     return score(docs, train(known)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 

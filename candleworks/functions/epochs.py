@@ -54,7 +54,7 @@ def wall_time(ms: Column | str) -> Column:
 def utc_date(ms: Column | str) -> Column:
     """UTC calendar date of epoch milliseconds."""
     m = _col(ms)
-    return F.date_from_unix_date(((m - F.pmod(m, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
+    return F.date_from_unix_date(((m - F.pmod(m, F.lit(DAY_MS))) / F.lit(DAY_MS)).try_cast("int"))
 
 
 def utc_hour(ms: Column | str) -> Column:

@@ -49,7 +49,7 @@ def reason_flags(ms: Column, fetched_at: Column) -> dict[str, Column]:
     bad_range = all_finite & ((h < F.greatest(o, cl)) | (lo > F.least(o, cl)))
     bad_interval = F.col("interval").isNotNull() & length.isNull()
     misaligned = ms.isNotNull() & length.isNotNull() & (F.pmod(ms, length) != F.lit(0))
-    incomplete = ms.isNotNull() & length.isNotNull() & fetched_at.isNotNull() & (fetched_at < ms + length)
+    incomplete = ms.isNotNull() & length.isNotNull() & fetched_at.isNotNull() & F.coalesce(fetched_at < F.try_add(ms, length), F.lit(True))
     return {
         "missing_field": missing,
         "non_finite": non_finite,

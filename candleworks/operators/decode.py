@@ -53,15 +53,20 @@ EXCHANGES: dict[str, ExchangeFormat] = {
 }
 
 
+# What counts as a number; casts alone would also read "1d" and "0x1p3".
+_NUMBER = r"(?i)^\s*[+-]?(nan|inf|infinity|(\d+\.?\d*|\.\d+)(e[+-]?\d+)?)\s*$"
+
+
 def _number(field: Column) -> Column:
-    return field.try_cast("double")
+    return F.when(field.try_cast("string").rlike(_NUMBER), field.try_cast("double"))
 
 
 def _whole_number(field: Column) -> Column:
     """A field read as a whole number; NULL when absent, fractional or not a number."""
-    as_double = field.try_cast("double")
-    whole = (F.abs(as_double) < F.lit(1e17)) & (F.floor(as_double) == as_double)
-    return F.coalesce(field.try_cast("bigint"), F.when(whole, as_double.cast("bigint")))
+    as_double = _number(field)
+    whole = as_double == F.rint(as_double)
+    plain = F.when(field.try_cast("string").rlike(r"^\s*[+-]?\d+\s*$"), field.try_cast("bigint"))
+    return F.coalesce(plain, F.when(whole, as_double.try_cast("bigint")))
 
 
 def _all_arrays(arr: Column) -> Column:

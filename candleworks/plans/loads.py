@@ -89,7 +89,7 @@ def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None =
     candidates = ingest.first_valid_by_key(decoded).select(
         *CANDLE_COLUMNS, F.lit(None).cast("long").alias("ingest_id"), "page_id", "pos", "fetched_at",
         F.lit(load_id).alias("load_id"))
-    appended = store.append_absent(store.raw_ohlc, _candle_date(candidates), BRONZE_KEY, "candle_date")
+    appended = store.append_absent(store.raw_ohlc, _candle_date(candidates), BRONZE_KEY, "candle_date", load_id)
     summary = ingest.load_summary(pages, decoded, decode.failures(parsed), appended)
     store.overwrite_partitions(store.load_summary, summary.withColumn("load_id", F.lit(load_id)))
     return appended

@@ -31,13 +31,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    When neither is set, a folder under the SQL warehouse (shared storage on
-    a cluster) is registered as the checkpoint directory.
+    When neither is set, a local session gets a folder under its SQL warehouse;
+    on a cluster that is an error, as executors would not share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_candleworks_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

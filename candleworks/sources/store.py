@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ CANDLE_DDL = ("`timestamp` BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, close D
 DIM_BASE_DDL = ("epoch BIGINT, utc_timestamp TIMESTAMP_NTZ, `date` DATE, `year` INT, `month` INT, "
                 "`day` INT, `hour` INT, `minute` INT, iso_week INT, weekday INT, is_weekend BOOLEAN, "
                 "session STRING")
-DIM_FLAGS_DDL = "is_london_killzone BOOLEAN, is_ny_killzone BOOLEAN, is_london_ny_overlap BOOLEAN"
+# Rows written before the flags existed read false, also when a later session re-attaches.
+DIM_FLAGS_DDL = ("is_london_killzone BOOLEAN DEFAULT false, is_ny_killzone BOOLEAN DEFAULT false, "
+                 "is_london_ny_overlap BOOLEAN DEFAULT false")
 BAR_DDL = ("symbol STRING, exchange STRING, tf_time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, "
            "low DOUBLE, close DOUBLE, volume DOUBLE, period DATE")
 
@@ -87,6 +90,19 @@ class MedallionStore:
         return f"{self.root}/{self._layer[db]}" + (f"/{table}" if table else "")
 
     # -- DDL -----------------------------------------------------------------------
+    def attach(self, name: str, definition: str) -> None:
+        """Create a table unless the catalog has it, and take up partitions already in its folder."""
+        if self.spark.catalog.tableExists(name):
+            return
+        self.spark.sql(f"CREATE TABLE {name} {definition}")
+        if "PARTITIONED BY" in definition:
+            try:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            except Py4JJavaError as error:
+                # A new table has no folder before its first write.
+                if "FileNotFoundException" not in str(error.java_exception):
+                    raise
+
     def create(self, dim_flags: bool = True) -> MedallionStore:
         """Create every database and table that does not exist yet.
 
@@ -96,27 +112,27 @@ class MedallionStore:
         sql = self.spark.sql
         for db in (self.bronze, self.silver, self.gold):
             sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self._loc(db)}'")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.raw_ohlc} ({CANDLE_DDL}, ingest_id BIGINT,
+        self.attach(self.raw_ohlc, f"""({CANDLE_DDL}, ingest_id BIGINT,
                 page_id BIGINT, pos INT, fetched_at BIGINT, load_id STRING, candle_date DATE)
                 USING parquet PARTITIONED BY (candle_date) LOCATION '{self._loc(self.bronze, 'raw_ohlc')}'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.quarantine_pages} (page_id BIGINT, exchange STRING,
+        self.attach(self.quarantine_pages, f"""(page_id BIGINT, exchange STRING,
                 symbol STRING, fetched_at BIGINT, reason STRING, detail STRING, load_id STRING)
                 USING parquet PARTITIONED BY (load_id) LOCATION '{self._loc(self.bronze, 'quarantine_pages')}'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.rejected_candles} (source STRING, ingest_id BIGINT,
+        self.attach(self.rejected_candles, f"""(source STRING, ingest_id BIGINT,
                 page_id BIGINT, pos INT, {CANDLE_DDL}, fetched_at BIGINT, ms BIGINT, reasons ARRAY<STRING>,
                 load_id STRING)
                 USING parquet PARTITIONED BY (load_id) LOCATION '{self._loc(self.bronze, 'rejected_candles')}'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.load_summary} (exchange STRING, symbol STRING,
+        self.attach(self.load_summary, f"""(exchange STRING, symbol STRING,
                 pages BIGINT, failed_pages BIGINT, received BIGINT, rejected BIGINT, duplicate BIGINT,
                 inserted BIGINT, load_id STRING)
                 USING parquet PARTITIONED BY (load_id) LOCATION '{self._loc(self.bronze, 'load_summary')}'""")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.fact_candles} ({CANDLE_DDL}, ingest_id BIGINT, candle_date DATE)
+        self.attach(self.fact_candles, f"""({CANDLE_DDL}, ingest_id BIGINT, candle_date DATE)
                 USING parquet PARTITIONED BY (candle_date) LOCATION '{self._loc(self.silver, 'fact_candles')}'""")
         dim_ddl = DIM_BASE_DDL + (", " + DIM_FLAGS_DDL if dim_flags else "")
-        sql(f"""CREATE TABLE IF NOT EXISTS {self.dim_time} ({dim_ddl})
+        self.attach(self.dim_time, f"""({dim_ddl})
                 USING parquet LOCATION '{self._loc(self.silver, 'dim_time')}'""")
         for tf in epochs.TIMEFRAMES:
-            sql(f"""CREATE TABLE IF NOT EXISTS {self.bars(tf)} ({BAR_DDL})
+            self.attach(self.bars(tf), f"""({BAR_DDL})
                     USING parquet PARTITIONED BY (period) LOCATION '{self._loc(self.silver, f'mv_ohlc_{tf}')}'""")
         return self
 
@@ -196,7 +212,7 @@ class MedallionStore:
         self.spark.catalog.refreshTable(name)
 
     def append_absent(self, name: str, df: DataFrame, key: Sequence[str],
-                      partition: str | None = None) -> DataFrame:
+                      partition: str | None = None, load_id: str | None = None) -> DataFrame:
         """Append the rows of ``df`` whose key the table lacks; return them.
 
         ``df`` must hold one row per key.  It is checkpointed first, so it is
@@ -204,7 +220,8 @@ class MedallionStore:
         column the table is read only in the partitions ``df`` touches.  The
         new rows are checkpointed before the write, so what is returned is
         exactly what was appended and the table is never read while it is
-        written.
+        written.  With a ``load_id``, rows that an earlier, interrupted run of
+        the same load appended are returned too, so later layers can catch up.
         """
         incoming = df.checkpoint(eager=True)
         target = self.table(name)
@@ -213,4 +230,7 @@ class MedallionStore:
             target = target.filter(F.col(partition).isin(values)) if values else target.limit(0)
         fresh = incoming.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
         self.append(name, fresh)
+        if load_id is not None and partition is not None:
+            stored = self.table(name).filter(F.col(partition).isin(values)) if values else self.table(name).limit(0)
+            return stored.filter(F.col("load_id") == F.lit(load_id))
         return fresh

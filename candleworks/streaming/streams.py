@@ -37,8 +37,8 @@ def run(stream: DataFrame, handler: BatchHandler, checkpoint: str, name: str,
     return query
 
 
-def _batch_load_id(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+def _batch_load_id(stream: str, batch_id: int) -> str:
+    return f"{stream}-{batch_id:012d}"
 
 
 def _valid_minutes(batch: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def facts(store: MedallionStore) -> DataFrame:
 def page_handler(store: MedallionStore) -> BatchHandler:
     """Load each batch of landed pages into bronze with quarantine and summary."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loads.ingest_pages(store, batch, _batch_load_id(batch_id))
+        loads.ingest_pages(store, batch, _batch_load_id("pages", batch_id))
     return handle
 
 
@@ -84,7 +84,7 @@ def watermark_stream(raw_stream: DataFrame) -> DataFrame:
 def watermark_handler(store: MedallionStore) -> BatchHandler:
     """Record each batch's updated watermarks under the batch id."""
     table = store.state("series_watermarks")
-    store.spark.sql(f"""CREATE TABLE IF NOT EXISTS {table} (symbol STRING, exchange STRING,
+    store.attach(table, f"""(symbol STRING, exchange STRING,
         last_ts BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)
         LOCATION '{store.root}/silver/state_series_watermarks'""")
 
@@ -107,14 +107,14 @@ def reject_handler(store: MedallionStore) -> BatchHandler:
     counts = store.state("reject_counts")
     totals = store.state("exchange_rows")
     spark = store.spark
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {counts} (exchange STRING, reason STRING, `date` DATE,
+    store.attach(counts, f"""(exchange STRING, reason STRING, `date` DATE,
         `rows` BIGINT, batch_id BIGINT) USING parquet PARTITIONED BY (batch_id)
         LOCATION '{store.root}/silver/state_reject_counts'""")
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {totals} (exchange STRING, `rows` BIGINT, batch_id BIGINT)
+    store.attach(totals, f"""(exchange STRING, `rows` BIGINT, batch_id BIGINT)
         USING parquet PARTITIONED BY (batch_id) LOCATION '{store.root}/silver/state_exchange_rows'""")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = _batch_load_id(batch_id)
+        load_id = _batch_load_id("rejects", batch_id)
         loads.quarantine_raw(store, batch, load_id)
         rejected = store.table(store.rejected_candles).filter(F.col("load_id") == F.lit(load_id))
         per = (rejected.select("exchange", F.explode("reasons").alias("reason"),
@@ -141,8 +141,9 @@ def current_reject_counts(store: MedallionStore) -> DataFrame:
 def hourly_bar_handler(store: MedallionStore) -> BatchHandler:
     """Promote each batch, then rewrite the hourly-bar months its new candles touch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = loads.promote_fact(store, batch)
-        loads.refresh_touched(store, appended, timeframes=("1h",))
+        loads.promote_fact(store, batch)
+        # Driven by the batch, not by what was new: a replayed batch finishes an interrupted one.
+        loads.refresh_touched(store, _valid_minutes(batch), timeframes=("1h",))
     return handle
 
 
@@ -164,16 +165,17 @@ def gap_handler(store: MedallionStore) -> BatchHandler:
     spark = store.spark
     within = store.state("gaps_within_day")
     days = store.state("series_days")
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {within} (symbol STRING, exchange STRING, gap_start BIGINT,
+    store.attach(within, f"""(symbol STRING, exchange STRING, gap_start BIGINT,
         gap_end BIGINT, missing_count BIGINT, gap_day DATE) USING parquet PARTITIONED BY (gap_day)
         LOCATION '{store.root}/silver/state_gaps_within_day'""")
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {days} (symbol STRING, exchange STRING, first_ts BIGINT,
+    store.attach(days, f"""(symbol STRING, exchange STRING, first_ts BIGINT,
         last_ts BIGINT, candle_date DATE) USING parquet PARTITIONED BY (candle_date)
         LOCATION '{store.root}/silver/state_series_days'""")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = loads.promote_fact(store, batch)
-        touched = [r[0] for r in appended.select("candle_date").distinct().collect()]
+        loads.promote_fact(store, batch)
+        days_of = _valid_minutes(batch).select(epochs.utc_date(F.col("timestamp")).alias("candle_date"))
+        touched = [r[0] for r in days_of.distinct().collect()]
         if not touched:
             return
         fact = store.table(store.fact_candles).filter(F.col("candle_date").isin(touched))
@@ -213,8 +215,8 @@ def bootstrap_history(store: MedallionStore, raw_history: DataFrame) -> None:
 def refresh_handler(store: MedallionStore) -> BatchHandler:
     """Take each batch of pages through bronze, the dimension, facts and touched bars."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = loads.ingest_pages(store, batch, _batch_load_id(batch_id))
+        appended = loads.ingest_pages(store, batch, _batch_load_id("refresh", batch_id))
         loads.load_dim_time(store, appended)
-        promoted = loads.promote_fact(store, appended)
-        loads.refresh_touched(store, promoted)
+        loads.promote_fact(store, appended)
+        loads.refresh_touched(store, appended)
     return handle

@@ -58,6 +58,24 @@ def with_returns(bars: DataFrame, partition: tuple[str, ...] = tuple(SERIES_KEY)
     return bars.withColumn("pct_change", F.try_divide(F.col("close") - prev, prev))
 
 
+def changed_bars(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Bars of ``new`` that ``old`` lacks (change ``new``) or holds with other values (``changed``).
+
+    Volumes are sums that may have been added in another order, so those
+    within a billionth of each other count as equal.  The old values come
+    along as ``old_<column>``.
+    """
+    key, measures = BAR_COLUMNS[:3], BAR_COLUMNS[3:]
+    old = old.select(*key, F.lit(True).alias("_known"), *[F.col(c).alias(f"old_{c}") for c in measures])
+    volume, before = F.col("volume"), F.col("old_volume")
+    same = (volume == before) | (F.abs(volume - before) <= F.lit(1e-9) * F.greatest(F.abs(volume), F.abs(before)))
+    for c in measures[:-1]:
+        same = same & (F.col(c) == F.col(f"old_{c}"))
+    change = F.when(F.col("_known").isNull(), F.lit("new")).when(~same, F.lit("changed"))
+    return (new.join(old, key, "left").withColumn("change", change)
+            .filter(F.col("change").isNotNull()).drop("_known"))
+
+
 def all_timeframes(candles: DataFrame) -> DataFrame:
     """Bars of every timeframe together, with a leading ``tf`` column."""
     parts = [resample(candles, tf).select(F.lit(tf).alias("tf"), *BAR_COLUMNS)

@@ -36,13 +36,15 @@ def clean_candles(raw: DataFrame) -> DataFrame:
     hide a valid later one.  The timestamp is replaced by its epoch-ms value
     and symbol and exchange compare exactly as stored.  Output: the nine
     candle columns plus ``ingest_id``; key ``(timestamp, symbol, exchange)``.
+    A ``collector`` column, where there is one, ranks copies with equal ids.
     """
     valid = (with_checks(raw)
              .filter(F.col("is_valid") & (F.col("interval") == F.lit("1m")))
              .withColumn("timestamp", F.col("ms")))
     # Per key, the lowest ingest_id wins.  min_by over plain columns keeps the
     # aggregation hash-based with a map-side partial step.
-    agg = [F.min_by(c, "ingest_id").alias(c) for c in MEASURE_COLUMNS]
+    arrival = F.struct("ingest_id", "collector") if "collector" in raw.columns else F.col("ingest_id")
+    agg = [F.min_by(c, arrival).alias(c) for c in MEASURE_COLUMNS]
     kept = (valid.groupBy("timestamp", "symbol", "exchange")
             .agg(*agg, F.min("ingest_id").alias("ingest_id")))
     return kept.select(*CANDLE_COLUMNS[:6], "symbol", F.lit("1m").alias("interval"),

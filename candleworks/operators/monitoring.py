@@ -78,6 +78,28 @@ def series_coverage_daily(clean: DataFrame) -> DataFrame:
                     "first_ts", "last_ts", "volume"))
 
 
+def gold_freshness(gold: DataFrame, clean: DataFrame) -> DataFrame:
+    """How far the newest published bar of each series and timeframe trails its newest candle.
+
+    ``gold`` holds published bars with their ``tf``.  Every series with a
+    clean candle has one row per timeframe; without a published bar its
+    ``newest_bar`` and ``lag_minutes`` are NULL.  ``is_current`` tells whether
+    the newest candle lies within the newest bar's period.  Both sides are
+    aggregated per series before they meet.
+    """
+    newest = gold.groupBy("tf", *SERIES_KEY).agg(F.max("tf_time").alias("newest_bar"))
+    last = clean.groupBy(*SERIES_KEY).agg(F.max("timestamp").alias("last_ts"))
+    per_tf = last.withColumn("tf", F.explode(F.array(*[F.lit(tf) for tf in epochs.TIMEFRAMES])))
+    current = F.lit(None).cast("timestamp_ntz")
+    for tf in epochs.TIMEFRAMES:
+        current = F.when(F.col("tf") == F.lit(tf), epochs.wall_time(epochs.bucket_start(F.col("last_ts"), tf))).otherwise(current)
+    # A difference of wall times is exact in every session time zone.
+    lag = (epochs.wall_time(F.col("last_ts")) - F.col("newest_bar")).cast("interval minute").cast("long")
+    return per_tf.join(newest, ["tf", *SERIES_KEY], "left").select(
+        "tf", *SERIES_KEY, "newest_bar", "last_ts", lag.alias("lag_minutes"),
+        F.coalesce(F.col("newest_bar") == current, F.lit(False)).alias("is_current"))
+
+
 def exchange_minute_overlap(clean: DataFrame) -> DataFrame:
     """Per symbol and UTC day, minutes covered by both exchanges or by only one."""
     c = clean.filter(F.col("exchange").isin("binance", "kucoin"))

@@ -246,6 +246,11 @@ def top_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.top_daily_movers(returns_1d(spark, data_dir))
 
 
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the daily returns of every two series."""
+    return analytics.return_correlations(returns_1d(spark, data_dir))
+
+
 def rolling_volatility_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-bar rolling mean and volatility of daily returns per series."""
     return analytics.rolling_volatility(returns_1d(spark, data_dir))

@@ -13,6 +13,8 @@ what they read back from the written tables.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -21,18 +23,19 @@ from pyspark.sql import functions as F
 
 from candleworks import session as sessions
 from candleworks.functions import epochs
+from candleworks.operators import analytics
 from candleworks.operators import bars as bar_ops
 from candleworks.operators import decode, ingest, timedim
 from candleworks.operators.dedupe import clean_candles, first_arrival
 from candleworks.operators.validation import with_checks
-from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS, DIM_COLUMNS
+from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS, DIM_COLUMNS, SERIES_KEY
 from candleworks.sources import tables
 from candleworks.sources.store import BRONZE_TABLE_COLUMNS, MedallionStore
 
 FACT_KEY = ["timestamp", "symbol", "exchange"]
 BRONZE_KEY = ["timestamp", "symbol", "interval", "exchange"]
-# Arrival order of a bronze row: raw ingest sequence first, then page order.
-BRONZE_ORDER = ["ingest_id", "fetched_at", "page_id", "pos"]
+# Arrival order of a bronze row: ingest sequence first, then the collector's rank, then page order.
+BRONZE_ORDER = ["ingest_id", "collector", "fetched_at", "page_id", "pos"]
 
 
 def new_store(spark: SparkSession, name: str, dim_flags: bool = True) -> MedallionStore:
@@ -111,7 +114,31 @@ def promote_fact(store: MedallionStore, bronze: DataFrame) -> DataFrame:
              .withColumn("timestamp", F.col("ms")))
     ingest_id = F.col("ingest_id") if "ingest_id" in cols else F.lit(None).cast("long")
     rows = first_arrival(valid, FACT_KEY, order).select(*CANDLE_COLUMNS, ingest_id.alias("ingest_id"))
-    return store.append_absent(store.fact_candles, _candle_date(rows), FACT_KEY, "candle_date")
+    return store.append_absent(store.fact_candles, _candle_date(rows), FACT_KEY, "candle_date",
+                               touched=_candle_date(valid).select("candle_date"))
+
+
+def promote_arrivals(store: MedallionStore, bronze: DataFrame, until_ms: int | None = None) -> DataFrame:
+    """Promote only the bronze rows fetched since the last run, candles of any age among them.
+
+    Each run covers the fetch times from where the last one ended up to
+    ``until_ms`` (excluded; by default just past the newest row) and records
+    that end once its candles are stored, so an interrupted run is repeated
+    whole.  Rows that land after a run with an earlier fetch time are left to
+    :func:`repair_layers`.  Returns the appended candles.
+    """
+    progress = store.state("promotion")
+    store.attach(progress, f"(fetched_until BIGINT) USING parquet LOCATION '{store.root}/silver/state_promotion'")
+    since = store.table(progress).agg(F.max("fetched_until")).first()[0]
+    arrived = bronze if since is None else bronze.filter(F.col("fetched_at") >= F.lit(since))
+    if until_ms is None:
+        newest = arrived.agg(F.max("fetched_at")).first()[0]
+        until_ms = since if newest is None else newest + 1
+    if until_ms is None or until_ms == since:
+        return store.table(store.fact_candles).limit(0)
+    appended = promote_fact(store, arrived.filter(F.col("fetched_at") < F.lit(until_ms)))
+    store.append(progress, store.spark.createDataFrame([(until_ms,)], "fetched_until bigint"))
+    return appended
 
 
 def load_dim_time(store: MedallionStore, bronze: DataFrame) -> DataFrame:
@@ -141,10 +168,6 @@ def rebuild_dim_time(store: MedallionStore) -> DataFrame:
 
 # --- rollups and gold -------------------------------------------------------------
 
-def _period(tf_time_ms: F.Column) -> F.Column:
-    return F.trunc(epochs.utc_date(tf_time_ms), "month")
-
-
 def _bars_for_store(candles: DataFrame, timeframe: str) -> DataFrame:
     out = bar_ops.resample(candles, timeframe)
     return out.withColumn("period", F.trunc(F.to_date("tf_time"), "month"))
@@ -157,47 +180,73 @@ def refresh_rollups(store: MedallionStore) -> None:
         store.replace(store.bars(tf), _bars_for_store(fact, tf))
 
 
-def touched_periods(candles: DataFrame, timeframes: tuple[str, ...] = epochs.TIMEFRAMES) -> dict[str, list]:
-    """Months (first days) whose stored bars a batch of candles touches, per timeframe.
+def _bar_dates(starts: list[dt.date], timeframe: str) -> list[dt.date]:
+    """All UTC dates that bars starting on ``starts`` cover."""
+    days = {"1w": lambda d: 7, "1mth": lambda d: calendar.monthrange(d.year, d.month)[1]}.get(timeframe, lambda d: 1)
+    return sorted({d + dt.timedelta(days=i) for d in starts for i in range(days(d))})
 
-    A week belongs to the month it starts in, so a candle early in a month
-    can touch the previous month's weekly partition.  One pass over the
-    batch; the lists are bounded by the months the batch spans.
-    """
-    cols = [_period(epochs.bucket_start(F.col("timestamp"), tf)).alias(f"p_{tf}") for tf in timeframes]
-    rows = candles.select(*cols).distinct().collect()
-    return {tf: sorted({r[f"p_{tf}"] for r in rows if r[f"p_{tf}"] is not None}) for tf in timeframes}
 
+def _merge_bars(store: MedallionStore, timeframe: str, rebuilt: DataFrame, fresh: DataFrame, months: list[dt.date]) -> None:
+    """Swap ``fresh`` bars in for those named by ``rebuilt``; other bars of the months keep their values."""
+    name = store.bars(timeframe)
+    kept = store.table(name).filter(F.col("period").isin(months)).join(rebuilt, BAR_COLUMNS[:3], "left_anti")
+    store.overwrite_partitions(name, kept.unionByName(fresh).checkpoint(eager=True))
 
-def refresh_touched(store: MedallionStore, batch_candles: DataFrame,
-                    timeframes: tuple[str, ...] = epochs.TIMEFRAMES) -> dict[str, list]:
-    """Rewrite only the stored bar partitions a batch touches, for every timeframe.
 
-    Each touched month is recomputed whole from the fact table (reading a week
-    past its end for weekly bars), then swapped in with a dynamic partition
-    overwrite, so the result equals a full rebuild and a retry gives the same
-    bars.  The recomputation reads the fact table, never the bar table it
-    replaces.  Returns the touched months per timeframe.
-    """
-    import datetime as dt
+def refresh_touched(store: MedallionStore, batch_candles: DataFrame, timeframes: tuple[str, ...] = epochs.TIMEFRAMES,
+                    candles: DataFrame | None = None) -> dict[str, list[dt.date]]:
+    """Recompute only the stored bars that a batch of candles falls in, for every timeframe.
 
-    touched = touched_periods(batch_candles, timeframes)
-    fact = store.table(store.fact_candles)
+    Touched bars are rebuilt whole from ``candles`` (the fact table by
+    default), read only on the dates those bars cover, and merged with the
+    untouched bars of their months.  The result equals a full rebuild, and a
+    retry gives the same bars.  The months (first days) rewritten are returned
+    per timeframe; the lists are bounded by the time the batch spans.
+    """
+    source = store.table(store.fact_candles) if candles is None else _candle_date(candles)
+    # Every longer bar starts on the hour, so the hours name all touched bars.
+    hours = batch_candles.select(*SERIES_KEY, epochs.bucket_start(F.col("timestamp"), "1h").alias("hour_ms"))
+    hours = hours.distinct().checkpoint(eager=True)
+    touched: dict[str, list[dt.date]] = {}
     for tf in timeframes:
-        months = touched[tf]
-        if not months:
+        bars = hours.select(*SERIES_KEY, epochs.bucket_start(F.col("hour_ms"), tf).alias("bar_ms")).distinct()
+        starts = [r[0] for r in bars.select(epochs.utc_date(F.col("bar_ms"))).distinct().collect()]
+        touched[tf] = sorted({d.replace(day=1) for d in starts})
+        if not starts:
             continue
-        # Partition pruning on the fact table: each month plus a week of spill.
-        cond = F.lit(False)
-        for m in months:
-            nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-            cond = cond | ((F.col("candle_date") >= F.lit(m)) &
-                           (F.col("candle_date") < F.lit(nxt + dt.timedelta(days=7))))
-        recomputed = _bars_for_store(fact.filter(cond), tf).filter(F.col("period").isin(months))
-        store.overwrite_partitions(store.bars(tf), recomputed)
+        near = source.filter(F.col("candle_date").isin(_bar_dates(starts, tf)))
+        near = near.withColumn("bar_ms", epochs.bucket_start(F.col("timestamp"), tf))
+        fresh = _bars_for_store(near.join(bars, [*SERIES_KEY, "bar_ms"], "left_semi"), tf)
+        rebuilt = bars.select(*SERIES_KEY, epochs.wall_time(F.col("bar_ms")).alias("tf_time"))
+        _merge_bars(store, tf, rebuilt, fresh, touched[tf])
     return touched
 
 
+def repair_layers(store: MedallionStore, bronze: DataFrame) -> DataFrame:
+    """Bring dimension, facts and bars back in step with bronze after an interrupted run.
+
+    Missing facts and their dimension rows are appended and stored bars that
+    differ from a full rebuild are replaced.  Returns, per layer and series
+    with a repair, the rows added and changed.  A repeated repair gives the
+    same tables and finds nothing.
+    """
+    load_dim_time(store, bronze)
+    appended = promote_fact(store, bronze)
+    found = [appended.groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).alias("added"), F.lit(0).cast("long").alias("changed"))
+             .withColumn("layer", F.lit("fact"))]
+    fact = store.table(store.fact_candles)
+    for tf in epochs.TIMEFRAMES:
+        stored = store.table(store.bars(tf))
+        repaired = bar_ops.changed_bars(_bars_for_store(fact, tf), stored).checkpoint(eager=True)
+        months = [r[0] for r in repaired.select("period").distinct().collect()]
+        if months:
+            _merge_bars(store, tf, repaired.select(*BAR_COLUMNS[:3]), repaired.select(*BAR_COLUMNS, "period"), months)
+        found.append(repaired.groupBy(*SERIES_KEY).agg(F.count_if(F.col("change") == "new").alias("added"),
+                                                       F.count_if(F.col("change") == "changed").alias("changed"))
+                     .withColumn("layer", F.lit(tf)))
+    return reduce(DataFrame.unionByName, found).select("layer", *SERIES_KEY, "added", "changed")
+
+
 def stored_bars(store: MedallionStore) -> DataFrame:
     """All stored bars with a ``tf`` column."""
     parts = [store.table(store.bars(tf)).select(F.lit(tf).alias("tf"), *BAR_COLUMNS)
@@ -284,6 +333,12 @@ def publish_gold_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gold(store)
 
 
+def session_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns per trading session, read from the published view of enriched candles."""
+    store = _silver(spark, data_dir, "session_returns")
+    return analytics.session_returns(spark.table(store.publish_candle_view()))
+
+
 def medallion_inventory(store: MedallionStore) -> DataFrame:
     """Every table and view of the store scanned by name: layer, name, columns and rows.
 

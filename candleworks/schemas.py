@@ -54,6 +54,7 @@ BACKFILL_REQUESTS = T.StructType([
 
 TABLES = {
     "raw_ohlc": RAW_OHLC,
+    "standby_candles": RAW_OHLC,
     "kline_pages": KLINE_PAGES,
     "tracked_series": TRACKED_SERIES,
     "backfill_requests": BACKFILL_REQUESTS,

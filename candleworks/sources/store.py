@@ -12,15 +12,14 @@ starts in, so loads and refreshes touch only the partitions they need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions import epochs
-from candleworks.schemas import DIM_FLAG_COLUMNS
+from candleworks.schemas import CANDLE_COLUMNS, DIM_FLAG_COLUMNS
 
 CANDLE_DDL = ("`timestamp` BIGINT, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
               "symbol STRING, `interval` STRING, exchange STRING")
@@ -76,6 +75,10 @@ class MedallionStore:
     def dim_time(self) -> str:
         return f"{self.silver}.dim_time"
 
+    @property
+    def candle_view(self) -> str:
+        return f"{self.silver}.v_candles"
+
     def bars(self, timeframe: str) -> str:
         return f"{self.silver}.mv_ohlc_{timeframe}"
 
@@ -94,8 +97,11 @@ class MedallionStore:
         """Create a table unless the catalog has it, and take up partitions already in its folder."""
         if self.spark.catalog.tableExists(name):
             return
-        self.spark.sql(f"CREATE TABLE {name} {definition}")
-        if "PARTITIONED BY" in definition:
+        partitioned = "PARTITIONED BY" in definition
+        # The mode belongs to the table, so writers that share a session can't change each other's.
+        options = " OPTIONS (partitionOverwriteMode 'dynamic')" if partitioned else ""
+        self.spark.sql(f"CREATE TABLE {name} {definition}{options}")
+        if partitioned:
             try:
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             except Py4JJavaError as error:
@@ -149,6 +155,15 @@ class MedallionStore:
             self.spark.sql(f"ALTER TABLE {self.dim_time} ADD COLUMNS ({cols})")
         return missing
 
+    def publish_candle_view(self) -> str:
+        """The enriched candles as ``silver.v_candles``: facts with their calendar and session columns."""
+        dim = ", ".join(f"d.`{c}`" for c in self.columns(self.dim_time) if c != "epoch")
+        facts = ", ".join(f"f.`{c}`" for c in CANDLE_COLUMNS)
+        self.spark.sql(f"""
+            CREATE OR REPLACE VIEW {self.candle_view} AS
+            SELECT {facts}, {dim} FROM {self.fact_candles} f JOIN {self.dim_time} d ON f.`timestamp` = d.epoch""")
+        return self.candle_view
+
     def publish_gold_views(self) -> None:
         """One gold view per timeframe: the nine published columns over the stored bars.
 
@@ -184,51 +199,41 @@ class MedallionStore:
         self._prepared(name, df).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
 
-    @contextmanager
-    def _overwrite_mode(self, df: DataFrame, mode: str) -> Iterator[None]:
-        # The writing DataFrame may belong to another session (a streaming
-        # micro-batch runs in a clone), so the mode is set on its own session.
-        key = "spark.sql.sources.partitionOverwriteMode"
-        sessions = {id(s): s for s in (self.spark, df.sparkSession)}.values()
-        before = [(s, s.conf.get(key)) for s in sessions]
-        for s, _ in before:
-            s.conf.set(key, mode)
-        try:
-            yield
-        finally:
-            for s, value in before:
-                s.conf.set(key, value)
-
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions that ``df`` holds rows for."""
-        with self._overwrite_mode(df, "dynamic"):
-            self._prepared(name, df).write.insertInto(name, overwrite=True)
+        """Replace exactly the partitions that ``df`` holds rows for; a table without partitions, whole."""
+        self._prepared(name, df).write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(name)
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace the whole table's contents; ``df`` must not read the table itself."""
-        with self._overwrite_mode(df, "static"):
-            self._prepared(name, df).write.insertInto(name, overwrite=True)
+        cols = [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
+        if not cols:
+            self.overwrite_partitions(name, df)
+            return
+        (self._prepared(name, df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*cols).parquet(self._loc(*name.split("."))))
+        self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
 
-    def append_absent(self, name: str, df: DataFrame, key: Sequence[str],
-                      partition: str | None = None, load_id: str | None = None) -> DataFrame:
+    def append_absent(self, name: str, df: DataFrame, key: Sequence[str], partition: str | None = None,
+                      load_id: str | None = None, touched: DataFrame | None = None) -> DataFrame:
         """Append the rows of ``df`` whose key the table lacks; return them.
 
-        ``df`` must hold one row per key.  It is checkpointed first, so it is
-        computed once however often it is read below.  With a ``partition``
-        column the table is read only in the partitions ``df`` touches.  The
-        new rows are checkpointed before the write, so what is returned is
-        exactly what was appended and the table is never read while it is
-        written.  With a ``load_id``, rows that an earlier, interrupted run of
-        the same load appended are returned too, so later layers can catch up.
+        ``df`` must hold one row per key.  With a ``partition`` column the
+        table is read only in the partitions ``df`` touches; ``touched`` may
+        name them (one column, repeats allowed) where that is cheaper than
+        asking ``df``.  Only the new rows are checkpointed before the write, so
+        what is returned is exactly what was appended and the table is never
+        read while it is written.  With a ``load_id``, rows that an earlier,
+        interrupted run of the same load appended are returned too, so later
+        layers can catch up.
         """
-        incoming = df.checkpoint(eager=True)
         target = self.table(name)
         if partition is not None:
-            values = [r[0] for r in incoming.select(partition).distinct().collect()]
+            dates = df.select(partition) if touched is None else touched
+            values = [r[0] for r in dates.distinct().collect()]
             target = target.filter(F.col(partition).isin(values)) if values else target.limit(0)
-        fresh = incoming.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
+        fresh = df.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
         self.append(name, fresh)
         if load_id is not None and partition is not None:
             stored = self.table(name).filter(F.col(partition).isin(values)) if values else self.table(name).limit(0)

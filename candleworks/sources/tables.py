@@ -7,6 +7,7 @@ reads a local copy, a shared file system or an object store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleworks import schemas
 
@@ -22,6 +23,17 @@ def raw_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_ohlc")
 
 
+def standby_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candle copies of the standby collector, numbered in the same arrival sequence."""
+    return read_table(spark, data_dir, "standby_candles")
+
+
+def candle_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies of both collectors; ``collector`` ranks them where arrival numbers are equal."""
+    main = raw_ohlc(spark, data_dir).withColumn("collector", F.lit(0))
+    return main.unionByName(standby_candles(spark, data_dir).withColumn("collector", F.lit(1)))
+
+
 def kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange responses as landed, one row per landed response."""
     return read_table(spark, data_dir, "kline_pages")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.operators.watermarks import request_symbol
@@ -12,6 +12,13 @@ MINUTE_MS = 60_000
 PAGE_MINUTES = {"binance": 1000, "kucoin": 1500}
 
 
+def _page_ms() -> Column:
+    """The time one page of the row's exchange covers; NULL when the exchange is unknown."""
+    minutes = F.when(F.col("exchange") == F.lit("kucoin"), F.lit(PAGE_MINUTES["kucoin"])) \
+               .when(F.col("exchange") == F.lit("binance"), F.lit(PAGE_MINUTES["binance"]))
+    return minutes.cast("long") * F.lit(MINUTE_MS)
+
+
 def explode_pages(ranges: DataFrame, series: DataFrame) -> DataFrame:
     """Tile ``(request_id, series_id, lo, hi)`` ranges with exchange-sized pages.
 
@@ -24,10 +31,8 @@ def explode_pages(ranges: DataFrame, series: DataFrame) -> DataFrame:
     spans = ranges.select("request_id", "series_id", first.alias("f"),
                           (last_start + F.lit(MINUTE_MS)).alias("e"))
     reg = series.select("series_id", "exchange", "symbol", "base_asset", "quote_asset")
-    page_minutes = F.when(F.col("exchange") == F.lit("kucoin"), F.lit(PAGE_MINUTES["kucoin"])) \
-                    .when(F.col("exchange") == F.lit("binance"), F.lit(PAGE_MINUTES["binance"]))
     j = (spans.filter(F.col("f") < F.col("e")).join(reg, "series_id")
-         .withColumn("step", page_minutes.cast("long") * F.lit(MINUTE_MS))
+         .withColumn("step", _page_ms())
          .filter(F.col("step").isNotNull()))
     n_pages = F.ceil((F.col("e") - F.col("f")) / F.col("step")).cast("int")
     pages = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), n_pages - F.lit(1))))
@@ -64,14 +69,14 @@ def plan_catch_up_pages(series: DataFrame, latest: DataFrame, now_ms: int) -> Da
 
     ``latest`` holds ``(symbol, exchange, last_ts)``.  A series with history
     resumes at the minute after its newest candle; one without history
-    starts at its listing time when known.  Every page is independent, so
+    starts at its listing time, or with the newest page when that is unknown.  Every page is independent, so
     the whole gap is fetched in one parallel round instead of one request
     after another.
     """
     active = series.filter(F.col("is_active"))
     j = active.join(latest, ["symbol", "exchange"], "left")
     listed_ms = (F.unix_micros(F.col("listed_at")) / F.lit(1000)).cast("long")
-    lo = F.coalesce(F.col("last_ts") + F.lit(MINUTE_MS), listed_ms)
+    lo = F.coalesce(F.col("last_ts") + F.lit(MINUTE_MS), listed_ms, F.lit(now_ms) - _page_ms())
     ranges = (j.select(F.col("series_id").alias("request_id"), "series_id", lo.alias("lo"),
                        F.lit(now_ms).cast("long").alias("hi"))
               .filter(F.col("lo").isNotNull()))

@@ -105,21 +105,26 @@ def _by_exchange(exchanges: dict[str, ExchangeFormat], pick) -> Column:
 
 
 def decode_pages(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
-    """Candle rows and failed-page rows of every page of a registered exchange.
+    """Candle rows and failed-page rows of every page, or of the given exchanges' pages only.
 
     A candle row has ``pos`` set and ``detail`` NULL.  A failed page gives one
     row with ``pos`` NULL and ``detail`` one of ``no_response``,
     ``http_error``, ``no_body``, ``unparsable`` or ``envelope_error``; a page
-    that parses but holds no candles gives no row.  Pages landed twice give
+    that parses but holds no candles gives no row.  A page of an unregistered
+    exchange has no known shape and fails as ``unparsable``.  Pages landed twice give
     their rows twice (see :func:`candles` and :func:`failures`).
 
     Each body is parsed and converted once: the projections are staged so
     the parsed value and the candle arrays are computed before they are
     used several times.
     """
-    exchanges = exchanges or EXCHANGES
+    if exchanges is None:
+        exchanges = EXCHANGES
+    else:
+        pages = pages.filter(F.col("exchange").isin(*exchanges))
+    known = F.coalesce(F.col("exchange").isin(*exchanges), F.lit(False))
     keep = ["page_id", "exchange", "symbol", "fetched_at"]
-    parsed = (pages.filter(F.col("exchange").isin(*exchanges))
+    parsed = (pages
               .select(*keep, "http_status", F.col("body").isNull().alias("_no_body"),
                       F.try_parse_json("body").alias("_v")))
     read: dict[str, Column] = {}
@@ -129,6 +134,7 @@ def decode_pages(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None =
     detail = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
               .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
               .when(F.col("_no_body"), F.lit("no_body"))
+              .when(~known, F.lit("unparsable"))
               .otherwise(_by_exchange(exchanges, lambda name, fmt: _shape_detail(name, fmt))))
     routed = (shaped.withColumn("detail", detail)
               .select(*keep, "detail", F.when(F.col("detail").isNull(), _by_exchange(
@@ -175,7 +181,7 @@ def decode_kucoin(pages: DataFrame) -> DataFrame:
 def unify_exchanges(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
     """All pages routed to their exchange's format, as one candle schema.
 
-    Pages of unregistered exchanges give no rows.  The same candle from
+    Pages of unregistered exchanges give no candles; :func:`quarantine_pages` lists them.  The same candle from
     overlapping pages appears once per page; deduplication happens on load.
     """
     return candles(decode_pages(pages, exchanges))

@@ -4,6 +4,7 @@ FROM (
     CASE WHEN http_status IS NULL THEN 'no_response'
          WHEN http_status <> 200 THEN 'http_error'
          WHEN body IS NULL THEN 'no_body'
+         WHEN exchange IS NULL OR exchange NOT IN ('binance', 'kucoin') THEN 'unparsable'
          WHEN NOT json_valid(body) THEN 'unparsable'
          WHEN exchange = 'binance' AND (json_type(CAST(body AS JSON)) <> 'ARRAY'
               OR len(list_filter(CAST(CAST(body AS JSON) AS JSON[]), lambda x: json_type(x) <> 'ARRAY')) > 0)
@@ -16,6 +17,6 @@ FROM (
               OR len(list_filter(CAST(CAST(body AS JSON) -> '$.data' AS JSON[]), lambda x: json_type(x) <> 'ARRAY')) > 0)
            THEN 'envelope_error'
     END AS detail
-  FROM kline_pages WHERE exchange IN ('binance', 'kucoin')
+  FROM kline_pages
 ) t
 WHERE detail IS NOT NULL

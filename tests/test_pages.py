@@ -56,10 +56,12 @@ def test_quarantine_details(spark):
         (9, "kucoin", "A", T0, 200, '{"code":"200000","data":[]}'),
         (10, "binance", "A", T0, 200, "[]"),
         (11, "kucoin", "A", T0, 200, KUCOIN_OK),
+        (12, "unlisted", "A", T0, 200, "[]"),
+        (13, None, "A", T0, 503, None),
     ])
     got = {r.page_id: r.detail for r in decode.quarantine_pages(p).collect()}
     assert got == {1: "no_response", 2: "http_error", 3: "no_body", 4: "unparsable", 5: "unparsable",
-                   6: "envelope_error", 7: "unparsable", 8: "envelope_error"}
+                   6: "envelope_error", 7: "unparsable", 8: "envelope_error", 12: "unparsable", 13: "http_error"}
     assert decode.unify_exchanges(p).count() == 1
 
 

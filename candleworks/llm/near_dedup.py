@@ -9,8 +9,10 @@ missed only if it misses them all.
 
 Documents whose half keys nobody shares can meet no one and leave early. In each bucket the
 document that shares most keys overall stands as the pivot, and the others are compared with
-it and, in blocks, with each other, on their full shingle sets. Pairs of a bucket are never
-listed.
+it and, in blocks, with each other, on their full shingle sets. Where several blocks of a
+pivot are not connected by then, documents outside the pivot's group are compared with all
+blocks, so every two documents of a bucket end up compared or in one group. Pairs of a bucket
+are never listed.
 """
 
 from __future__ import annotations
@@ -94,61 +96,103 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (small + large - common)
 
 
-def _block_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect whatever is connected within a block; the first document is the pivot."""
-    group, links = list(range(len(ids))), []
-    lowest = [s[:SAMPLE] for s in sets]
-
-    def join(a: int, b: int) -> None:
-        links.append((ids[a], ids[b]))
-        old, new = group[b], group[a]
-        group[:] = [new if g == old else g for g in group]
-
-    for b in range(1, len(ids)):
-        if _alike(sets[0], sets[b], percent):
-            join(0, b)
-    for a in range(1, len(ids)):
-        for b in range(a + 1, len(ids)):
-            # The smallest hashes of both are a fair sample; far below the threshold there's no need for all.
-            if group[a] != group[b] and 2 * common_count(lowest[a], lowest[b]) >= min(len(lowest[a]), len(lowest[b])) and _alike(sets[a], sets[b], percent):
-                join(a, b)
+def _block_links(ids: list[int], sets: list[np.ndarray], places: list[int], groups: list[int], percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected between the two places of a block, or within its only one.
+
+    Documents of one group count as connected already. Those of the first place are compared first.
+    """
+    group, links = np.array(groups), []
+    place = np.array(places)
+    within = len(set(places)) == 1
+    # The smallest hashes of both are a fair sample; far below the threshold there's no need for all.
+    sizes = np.array([min(len(s), SAMPLE) for s in sets])
+    lowest = np.zeros((len(sets), SAMPLE), dtype=np.uint64)
+    for k, hashes in enumerate(sets):
+        lowest[k, : sizes[k]] = hashes[:SAMPLE]
+    filled = np.arange(SAMPLE) < sizes[:, None]
+    for a in range(len(ids)):
+        others = np.flatnonzero((group[a + 1 :] != group[a]) & (within | (place[a + 1 :] != place[a]))) + a + 1
+        if not len(others) or not sizes[a]:
+            continue
+        own = lowest[a, : sizes[a]]
+        at = np.minimum(np.searchsorted(own, lowest[others]), len(own) - 1)
+        common = ((own[at] == lowest[others]) & filled[others]).sum(axis=1)
+        for b in others[2 * common >= np.minimum(sizes[a], sizes[others])].tolist():
+            if group[a] != group[b] and _alike(sets[a], sets[b], percent):
+                links.append((ids[a], ids[b]))
+                group[group == group[b]] = group[a]
     return links
 
 
-def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Confirm candidates on full sets. A pivot with many partners is served in blocks, each with its own copy of the pivot."""
-    pairs = written(pairs, "near_pairs")
-    blocks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = pairs.join(blocks, "pivot").select("pivot", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), F.lit(1).alias("place"), F.col("doc_id").alias("member"))
-    heads = blocks.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("place"), F.col("pivot").alias("member"))
-    wanted = written(members.unionByName(heads), "near_blocks")
+def _compare(docs: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Links within each block of `wanted`: pivot, block, place, member and the group it is known to be in."""
     near = perhaps_among(docs.select(F.col("doc_id").cast("long"), "text"), wanted.select("member"))
     rows = near.join(wanted, F.col("doc_id") == F.col("member"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, ids, sets = None, [], []
+        held, ids, sets, places, groups = None, [], [], [], []
 
         def found() -> pa.RecordBatch:
-            pairs = _block_links(ids, sets, percent)
+            pairs = _block_links(ids, sets, places, groups, percent) if ids else []
             return pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"])
 
         for batch in batches:
             keys = list(zip(batch.column("pivot").to_pylist(), batch.column("block").to_pylist()))
-            names = batch.column("doc_id").to_pylist()
+            names, sides, known = (batch.column(c).to_pylist() for c in ("doc_id", "place", "known"))
             for first, data, offsets in text_slices(batch.column("text")):
                 shingles, bounds = shingle_sets(data, offsets)
                 for k in range(len(bounds) - 1):
                     if keys[first + k] != held:
                         yield found()
-                        held, ids, sets = keys[first + k], [], []
+                        held, ids, sets, places, groups = keys[first + k], [], [], [], []
                     ids.append(names[first + k])
                     sets.append(shingles[bounds[k] : bounds[k + 1]].copy())
+                    places.append(sides[first + k])
+                    groups.append(known[first + k])
         yield found()
 
-    ordered = rows.select("pivot", "block", "place", "doc_id", "text").repartition("pivot", "block").sortWithinPartitions("pivot", "block", "place", "doc_id")
+    ordered = rows.select("pivot", "block", "place", "doc_id", "known", "text").repartition("pivot", "block").sortWithinPartitions("pivot", "block", "place", "doc_id")
     return ordered.mapInArrow(links, "a long, b long")
 
 
+def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Confirm candidates on full sets. A pivot with many partners is served in blocks, each with its own copy of the pivot."""
+    pairs = written(pairs, "near_pairs")
+    blocks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = pairs.join(blocks, "pivot").select("pivot", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), F.col("doc_id").alias("member"))
+    heads = blocks.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("pivot").alias("member"))
+    wanted = members.unionByName(heads).select("pivot", "block", F.lit(0).alias("place"), "member", F.col("member").alias("known"))
+    links = written(_compare(docs, written(wanted, "near_blocks"), percent), "near_links")
+    large = written(pairs.join(blocks.where("blocks > 1").select("pivot"), "pivot"), "near_large")
+    if large.isEmpty():
+        return links
+    groups = components(links)
+    across = written(_across_blocks(large, groups), "near_across")
+    return groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).unionByName(_compare(docs, across, percent))
+
+
+def _across_blocks(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks that bring together every two partners of a pivot that are in different groups.
+
+    Partners in the pivot's own group need no comparison with each other. The others are
+    dealt into blocks that meet each other, themselves and every block of the pivot's group.
+    """
+    of_pivot = groups.select(F.col("doc_id").alias("pivot"), F.col("component_id").alias("pivot_group"))
+    of_member = groups.select("doc_id", F.col("component_id").alias("member_group"))
+    rows = pairs.join(of_pivot, "pivot", "left").join(of_member, "doc_id", "left")
+    rows = rows.select("pivot", F.col("doc_id").alias("member"), F.coalesce("member_group", "doc_id").alias("known"), F.coalesce("pivot_group", "pivot").alias("pivot_group"))
+    rows = rows.withColumn("apart", F.col("known") != F.col("pivot_group"))
+    counts = rows.groupBy("pivot").agg(F.ceil(F.count_if("apart") / BLOCK).alias("outer"), F.ceil(F.count_if(~F.col("apart")) / BLOCK).alias("inner")).where("outer > 0")
+    rows = rows.join(counts, "pivot").withColumn("own", F.pmod(F.xxhash64("member", F.lit(1)), F.when(F.col("apart"), F.col("outer")).otherwise(F.col("inner"))))
+    # A block is named by its first place, always one of the outer ones, and its second place.
+    count = F.col("outer") + F.col("inner")
+    first = F.transform(F.sequence(F.col("own"), count - 1), lambda k: F.struct((F.col("own") * count + k).alias("block"), F.lit(0).alias("place")))
+    last = F.when(F.col("own") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col("own") - 1), lambda k: F.struct((k * count + F.col("own")).alias("block"), F.lit(1).alias("place")))).otherwise(F.array())
+    inner = F.transform(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1), lambda k: F.struct((k * count + F.col("outer") + F.col("own")).alias("block"), F.lit(1).alias("place")))
+    rows = rows.withColumn("meets", F.when(F.col("apart"), F.concat(first, last)).otherwise(inner))
+    return rows.select("pivot", F.explode("meets").alias("at"), "member", "known").select("pivot", "at.block", "at.place", "member", "known")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): doc_id and component_id, the smallest id reachable.
 

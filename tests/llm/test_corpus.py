@@ -134,6 +134,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_partners_of_a_pivot_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    # Made-up texts: a chain in which only neighbours are alike, then pairs of twins.
+    chain = [" ".join([f"new{j}" if j % 10 * 10 + j // 10 < k else f"old{j}" for j in range(100)]) for k in range(30)]
+    twins = [" ".join([f"page{k // 2}x{j}" for j in range(100)] + ["twin"] * (k % 2)) for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(chain + twins)), "doc_id long, text string")
+    pairs = spark.createDataFrame([(0, k) for k in range(1, 60)], "pivot long, doc_id long")
+    got = {r.doc_id: r.component_id for r in near_dedup.components(near_dedup._links(docs, pairs, 85)).collect()}
+    assert got == {k: 0 for k in range(1, 30)} | {k: k - 1 for k in range(31, 60, 2)}
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     item = "On Monday the farmer Alice sold 12 apples to Bob and then Alice gave 7 of them back to the market"
     renamed = item.replace("Alice", "Carol").replace("Bob", "Dave").replace("12", "30").replace("7", "9")

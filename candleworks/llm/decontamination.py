@@ -2,9 +2,10 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, other words
 are lowered and lose their punctuation. Windows of eight template words are joined by hash
-between benchmark and documents. Along each alignment of an item with a document, every
-value of the item must always meet the same value of the document: a renamed question
-passes, a text that merely has the same shape does not.
+between benchmark and documents. Along each alignment of an item with a document, a value of
+the item stands for the value it meets in most places: a renamed question passes, a text that
+merely has the same shape does not. Windows that contradict this don't count, unless they are
+verbatim.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.shingles import mix
@@ -153,13 +154,24 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def _doubtful(met: Column) -> Column:
+    """Pairs of values (item, doc) that aren't the most frequent ones for the item's value; equal values win a tie."""
+    pairs = F.array_distinct(F.transform(met, lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
+
+    def votes(pair: Column) -> Column:
+        return 2 * F.size(F.filter(met, lambda p: (p["item"] == pair["item"]) & (p["doc"] == pair["doc"]))) + (pair["item"] == pair["doc"]).cast("int")
+
+    doubtful = F.filter(pairs, lambda a: F.exists(pairs, lambda b: (a["item"] == b["item"]) & (a["doc"] != b["doc"]) & (votes(b) >= votes(a))))
+    return F.when(F.size(pairs) > F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))), doubtful).otherwise(F.slice(pairs, 1, 0))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_windows: int = MIN_WINDOWS) -> DataFrame:
     """List which documents hold which benchmark items: one row per doc_id and item_id.
 
     `docs` needs doc_id and text, `benchmark` item_id and text; other columns are not read. An
     item counts as present when `min_share` of its windows are found along consistent
     alignments, or `min_windows` of them (13 words in a row). Columns: n_windows (of the item),
-    n_found and renamed (whether numbers, names or units differ). Items of fewer than five
+    n_found and renamed (whether numbers, names or units differ in a window found). Items of fewer than five
     words, or made of placeholders mostly, can't be told from chance and match nothing, like
     null and empty texts. Repeated rows and empty tables need no care.
     """
@@ -167,12 +179,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())
     totals = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     found = _windows(docs, "doc_id", widths or [WINDOW], _filter(items)).join(items, ["hash", "width"])
-    pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    lines = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
-    renamed = F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
-    lines = lines.where(consistent).select("doc_id", "item_id", F.explode("places").alias("place"), renamed.alias("renamed"))
-    leaks = lines.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("n_found"), F.min("renamed").alias("renamed")).join(totals, "item_id")
+    met = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, k: F.struct((F.col("item_at") + k).alias("place"), p["item_slots"].alias("item"), p["slots"].alias("doc")))
+    window = F.struct("item_at", F.filter(met, lambda p: p["item"] != 0).alias("pairs"))
+    lines = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
+    lines = lines.withColumn("doubtful", _doubtful(F.array_distinct(F.flatten("windows.pairs")))).select("doc_id", "item_id", "doubtful", F.explode("windows").alias("window"))
+    renamed = F.exists("window.pairs", lambda p: p["item"] != p["doc"])
+    sound = ~F.exists("window.pairs", lambda p: F.array_contains("doubtful", F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
+    lines = lines.where(~renamed | sound).groupBy("doc_id", "item_id", F.col("window.item_at").alias("place")).agg(F.min(renamed).alias("renamed"))
+    leaks = lines.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("n_found"), F.max("renamed").alias("renamed")).join(totals, "item_id")
     return leaks.where((F.col("n_found") >= min_share * F.col("n_windows")) | (F.col("n_found") >= min_windows)).select("doc_id", "item_id", "n_windows", "n_found", "renamed")
 
 

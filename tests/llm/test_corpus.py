@@ -154,6 +154,14 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id, r.renamed) for r in found.collect()) == [(1, 70, False), (2, 70, True)]
 
 
+def test_leaks_are_found_despite_one_altered_value(spark):
+    item = f"the crew loaded two boats with {some_text(21, 16)} and later they carried two sacks of {some_text(22, 14)} home"
+    docs = spark.createDataFrame([(1, item.replace("two boats", "2 boats"))], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(70, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 70)]
+
+
+
 def test_widespread_lines_go_and_others_stay(spark):
     rows = [(k, f"menu \nown line {k}\n\nmenu", f"site{k % 14}") for k in range(28)] + [(90, None, "a"), (91, "rare\nrare", None)]
     got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}

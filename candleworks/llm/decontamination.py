@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders, o
 are lowered and lose their punctuation. Windows of eight template words are joined by hash
 between benchmark and documents. Along each alignment of an item with a document, a value of
 the item stands for the value it meets in most places: a renamed question passes, a text that
-merely has the same shape does not. Windows that contradict this don't count, unless they are
+merely has the same shape does not. A capitalised word that opens a sentence may be a name or
+not, so windows are hashed in both readings; common words stand only for themselves. Windows that contradict this don't count, unless they are
 verbatim.
 """
 
@@ -34,10 +35,17 @@ KEPT_WORDS = 200_000
 NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half".split())
 UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees meter meters metre metres kilometer kilometers kilometre kilometres".split())
 
+# Words that are no names, also when they are capitalised.
+COMMON_WORDS = frozenset("a an the this that these those there here it its he his him she her they their them we our us you your i my me what which who whom whose when where why how if in on at by for from to of off with without and or but so as after before during while since until then than all any both each every some many much most more no not is are was were be been do does did has have had can could will would shall should may might must let find given suppose calculate compute determine consider explain describe name list".split()
+                         + "der die das ein eine er sie es wir ihr ich was wer wie wo wann warum und oder aber wenn in im am auf mit von für le la les un une il elle ils nous vous je que qui quoi quand où comment pourquoi et ou mais si dans sur avec pour el los las una ella ellos qué quién cuándo dónde cómo y o pero en con por para".split())
+
 _EDGES = re.compile(r"^[^\w+-]+|[^\w%]+$")
 _NUMBER = re.compile(r"[+-]?\W?\d[\d.,:/]*(?:%|st|nd|rd|th|[a-z]{1,2})?")
 _ENDS = re.compile(r"[.!?:;…][\"'”’)\]]*$")
 NUMBER, UNIT, NAME = 1, 2, 3
+KIND_CODES = mix(np.arange(4, dtype=np.uint64) + np.uint64(1))
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.multiply.accumulate(np.array([1] + [_BASE] * (WINDOW - 1), dtype=np.uint64))
 
 
 def _word(raw: bytes) -> tuple[str, int, bool, bool]:
@@ -60,12 +68,15 @@ class TemplateReader:
         rows = np.zeros((len(new), 3), dtype=np.uint64)
         for k, raw in enumerate(new):
             low, kind, capital, ends = _word(raw)
-            rows[k] = int.from_bytes(_digest(low), "little") if low else 0, kind, capital | ends << 1
+            rows[k] = int.from_bytes(_digest(low), "little") if low else 0, kind, capital | ends << 1 | (low in COMMON_WORDS) << 2
         self._known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
         self._rows = np.concatenate([self._rows, rows])
 
-    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Template codes, slot values (0 for plain words) and where each text's words begin."""
+    def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Template codes, slot values (0 for plain words), values of plain words that may be names, and where each text's words begin.
+
+        The lowest bit of a value tells that it is a common word.
+        """
         space = (data == 32) | ((data >= 9) & (data <= 13))
         begins = ~space
         begins[1:] &= space[:-1]
@@ -73,7 +84,7 @@ class TemplateReader:
         begins[firsts] = ~space[firsts]
         starts = np.flatnonzero(begins)
         if not len(starts):
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
         ends = np.append(starts, len(data)).astype(np.int64)
         # Pieces hold the white space behind a word too; one distinct piece is read once.
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
@@ -87,20 +98,53 @@ class TemplateReader:
         bounds = np.searchsorted(starts, offsets)
         lines = np.cumsum(data == 10)[starts]
         opens = np.zeros(len(starts), dtype=bool)
-        opens[1:] = (flags[:-1] >> np.uint64(1) == 1) | (lines[1:] > lines[:-1])
+        opens[1:] = (flags[:-1] & np.uint64(2) > 0) | (lines[1:] > lines[:-1])
         opens[bounds[:-1][bounds[:-1] < len(starts)]] = True
-        kind[(kind == 0) & (flags & np.uint64(1) == 1) & ~opens] = NAME
+        capital = (kind == 0) & (flags & np.uint64(1) == 1)
+        kind[capital & ~opens] = NAME
         words = code != 0
         slots = kind > 0
-        values = np.where(slots, code, np.uint64(0))[words]
-        codes = np.where(slots, kind.astype(np.uint64), code)[words]
-        return codes, values, np.concatenate([[0], np.cumsum(words)])[bounds]
+        value = code & ~np.uint64(1) | flags >> np.uint64(2)
+        values = np.where(slots, value, np.uint64(0))[words]
+        names = np.where(capital & opens, value, np.uint64(0))[words]
+        codes = np.where(slots, KIND_CODES[kind], code)[words]
+        return codes, values, names, np.concatenate([[0], np.cumsum(words)])[bounds]
 
 
 def _digest(word: str) -> bytes:
     return blake2b(word.encode(), digest_size=8).digest()
 
 
+def _readings(codes: np.ndarray, values: np.ndarray, names: np.ndarray, starts: np.ndarray, width: int, passing: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Starts, hashes and slot values of windows, once for every choice of which possible names are names."""
+    openers = np.flatnonzero(names)
+    before, filled = (np.concatenate([[0], np.cumsum(x != 0)]) for x in (names, values))
+    size = len(codes) - width + 1
+    plain = np.full(size, width, dtype=np.uint64)
+    for k in range(width):
+        plain = plain * _BASE + codes[k : k + size]
+    possible, taken = before[starts + width] - before[starts], filled[starts + width] - filled[starts]
+    for reading in range(1 << int(possible.max(initial=0))):
+        # At least half of a window must be plain words; shapes alone prove nothing.
+        if 2 * reading.bit_count() > width:
+            continue
+        at = starts[(possible >= reading.bit_length()) & (2 * (taken + reading.bit_count()) <= width)]
+        hashes = plain[at]
+        chosen = [k for k in range(reading.bit_length()) if reading >> k & 1]
+        for k in chosen:
+            place = openers[before[at] + k]
+            hashes += (KIND_CODES[NAME : NAME + 1] - codes[place]) * _POWERS[width - 1 - place + at]
+        hashes = mix(hashes)
+        if passing is not None:
+            good = passing[_bit(hashes, 0)] & passing[_bit(hashes, 1)]
+            at, hashes = at[good], hashes[good]
+        slots = values[at[:, None] + np.arange(width)]
+        for k in chosen:
+            place = openers[before[at] + k]
+            slots[np.arange(len(at)), place - at] = names[place]
+        yield at, hashes, slots
+
+
 def _windows(texts: DataFrame, key: str, widths: list[int] | None, passing: np.ndarray | None) -> DataFrame:
     """Windows of templates: key, at, width, hash, slot values; for the benchmark also n, the item's windows.
 
@@ -113,31 +157,23 @@ def _windows(texts: DataFrame, key: str, widths: list[int] | None, passing: np.n
         reader, bits = TemplateReader(), shared.value if shared else None
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
-                codes, values, bounds = reader.read(data, offsets)
+                codes, values, names, bounds = reader.read(data, offsets)
                 sizes = np.diff(bounds)
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                plain = np.concatenate([[0], np.cumsum(values == 0)])
                 for width in widths or range(SHORTEST, WINDOW + 1):
                     size = len(codes) - width + 1
                     if size <= 0:
                         continue
-                    hashes = np.full(size, width, dtype=np.uint64)
-                    for k in range(width):
-                        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + size])
-                    # At least half of a window must be plain words; shapes alone prove nothing.
-                    good = (text[:size] == text[width - 1 :]) & (2 * (plain[width:] - plain[:size]) >= width)
+                    whole = text[:size] == text[width - 1 :]
                     if widths is None and width < WINDOW:
-                        good &= sizes[text[:size]] == width
-                    if bits is not None:
-                        good &= bits[_bit(hashes, 0)] & bits[_bit(hashes, 1)]
-                    at = np.flatnonzero(good)
-                    owner = text[at]
-                    slots = values[at[:, None] + np.arange(width)] if len(at) else np.zeros((0, width), np.uint64)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(key).take(pa.array(owner + first)), pa.array(at - bounds[owner]), pa.array(np.full(len(at), width, np.int32)), pa.array(hashes[at].view(np.int64)),
-                         pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(slots.ravel().view(np.int64)))],
-                        names=[key, "at", "width", "hash", "slots"],
-                    )
+                        whole &= sizes[text[:size]] == width
+                    for at, hashes, slots in _readings(codes, values, names, np.flatnonzero(whole), width, bits):
+                        owner = text[at]
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(key).take(pa.array(owner + first)), pa.array(at - bounds[owner]), pa.array(np.full(len(at), width, np.int32)), pa.array(hashes.view(np.int64)),
+                             pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(slots.ravel().view(np.int64)))],
+                            names=[key, "at", "width", "hash", "slots"],
+                        )
 
     return texts.select(F.col(key).cast("long"), "text").mapInArrow(rows, f"{key} long, at long, width int, hash long, slots array<long>")
 
@@ -181,6 +217,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     found = _windows(docs, "doc_id", widths or [WINDOW], _filter(items)).join(items, ["hash", "width"])
     met = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, k: F.struct((F.col("item_at") + k).alias("place"), p["item_slots"].alias("item"), p["slots"].alias("doc")))
     window = F.struct("item_at", F.filter(met, lambda p: p["item"] != 0).alias("pairs"))
+    # Common words stand for themselves only.
+    found = found.where(~F.exists(F.arrays_zip("item_slots", "slots"), lambda p: (p["item_slots"] != p["slots"]) & (p["item_slots"].bitwiseOR(p["slots"]).bitwiseAND(F.lit(1)) == 1)))
     lines = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     lines = lines.withColumn("doubtful", _doubtful(F.array_distinct(F.flatten("windows.pairs")))).select("doc_id", "item_id", "doubtful", F.explode("windows").alias("window"))
     renamed = F.exists("window.pairs", lambda p: p["item"] != p["doc"])

@@ -161,6 +161,13 @@ def test_leaks_are_found_despite_one_altered_value(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 70)]
 
 
+def test_leaks_are_found_with_names_that_open_sentences(spark):
+    item = "Tom has 5 apples. Anna has 7 apples. Tom gives 2 apples to Anna. How many apples does Tom have?"
+    docs = [(1, item.replace("Tom", "Emil").replace("Anna", "Rosa")), (2, "then she asked, What is the largest ocean?"), (3, "This is the largest ocean.")]
+    items = [(70, item), (71, "What is the largest ocean?")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 70), (2, 71)]
+
 
 def test_widespread_lines_go_and_others_stay(spark):
     rows = [(k, f"menu \nown line {k}\n\nmenu", f"site{k % 14}") for k in range(28)] + [(90, None, "a"), (91, "rare\nrare", None)]

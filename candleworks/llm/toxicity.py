@@ -1,6 +1,6 @@
 """Toxicity by two Kneser-Ney models of words, one per class.
 
-Both models read a word byte by byte from its beginning. Each discounts its own counts and
+Both models read whole words byte by byte, each byte after up to six others of its word. Each discounts its own counts and
 backs off to one distribution that the classes share, built from continuation counts over
 all labelled documents; so a rare or inflected insult is judged by the stem it shares with
 others, and a word that neither class knows speaks for neither. A word is evidence when its
@@ -47,7 +47,7 @@ class ToxicityModel:
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For every byte, its word from the beginning up to it, as one integer; -1 past ORDER bytes and between words."""
+    """For every byte, the last ORDER bytes of its word up to it, as one integer; -1 between words."""
     folded = _FOLDED[data]
     inside = folded != 32
     begins = inside.copy()
@@ -59,7 +59,7 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     keys = folded.copy()
     for back in range(1, ORDER):
         keys[back:] |= np.where(place[back:] >= back, folded[:-back] << (8 * back), 0)
-    keys[~inside | (place >= ORDER)] = -1
+    keys[~inside] = -1
     return keys
 
 

@@ -214,3 +214,15 @@ def test_toxicity_on_held_out_texts(spark):
     got = {r.doc_id: r for r in toxicity.score(table, toxicity.train(table.where("doc_id < 400"))).collect()}
     assert sum(got[k].predicted == bad for k, _, bad in rows[400:]) >= 196
     assert got[900].predicted == got[901].predicted == 0 and 0 <= got[900].score <= 1
+
+
+def test_toxic_parts_late_in_a_word_count(spark):
+    # Made-up compounds that differ only after their first seven bytes.
+    rows = []
+    for k in range(600):
+        bad = k % 4 == 0
+        ends = ["grumpfer"] * 3 if bad else random.Random(k).choices(WORDS, k=3)
+        rows.append((k, " ".join([*random.Random(k).choices(WORDS, k=30), *(f"haupthaus{e}" for e in ends)]), int(bad)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.score(table, toxicity.train(table.where("doc_id < 400"))).collect()}
+    assert sum(got[k] == bad for k, _, bad in rows[400:]) >= 196

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candleworks.llm.shingles import mix
 from candleworks.llm.storage import written
 from candleworks.llm.text_bytes import text_slices
 
@@ -27,7 +26,6 @@ ORDER = 7
 BACKOFF_ORDERS = (5, 3, 1)
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 2.0
-SLOTS = 1 << 21
 TELLING_RATIO = 2.5
 CALIBRATION_ROWS = 20_000
 CONTEXT_MARK = 1 << 60
@@ -39,10 +37,10 @@ _FOLDED[:128] = [ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by hashed sequence, of fixed size, and the logistic weights."""
+    """All sequences in order, their log-likelihood ratios, and the logistic weights."""
 
+    grams: np.ndarray
     ratios: np.ndarray
-    marks: np.ndarray
     weights: np.ndarray
 
 
@@ -136,37 +134,31 @@ def _log_ratios(grams: DataFrame) -> DataFrame:
     return seen.unionByName(contexts)
 
 
-def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashed = mix(keys.astype(np.uint64))
-    return (hashed & np.uint64(SLOTS - 1)).astype(np.int64), (hashed >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-
-
 def _table(ratios: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Put the ratios into SLOTS slots; where two meet, the more frequent sequence stays."""
+    """Every sequence, sorted, and its ratio. Grows with the number of distinct sequences, 12 bytes each."""
+    rows = ratios.select("gram", F.col("ratio").cast("float").alias("ratio")).toArrow()
+    grams, values = rows["gram"].to_numpy(), rows["ratio"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], values[order]
 
-    def slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot, mark = _slots(batch.column("gram").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(mark.astype(np.int32)), batch.column("ratio"), batch.column("n")], names=["slot", "mark", "ratio", "n"])
 
-    rows = ratios.mapInArrow(slotted, "slot int, mark int, ratio double, n long")
-    best = rows.groupBy("slot").agg(F.max(F.struct("n", "mark", F.col("ratio").cast("float").alias("ratio"))).alias("best"))
-    kept = best.select("slot", "best.mark", "best.ratio").toArrow()
-    values, marks = np.zeros(SLOTS, dtype=np.float32), np.zeros(SLOTS, dtype=np.uint16)
-    at = kept["slot"].to_numpy()
-    values[at], marks[at] = kept["ratio"].to_numpy(), kept["mark"].to_numpy()
-    return values, marks
+def _look_up(keys: np.ndarray, grams: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ratio of each key, 0 where it is unknown, and whether it is known."""
+    if not len(grams):
+        return np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+    known = grams[at] == keys
+    return np.where(known, ratios[at], 0.0), known
 
 
-def _features(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray, marks: np.ndarray) -> np.ndarray:
+def _features(data: np.ndarray, offsets: np.ndarray, grams: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Per text: summed log-likelihood ratios of telling words, over the number of words and over its root."""
     keys = _sequences(data, offsets)
-    slot, mark = _slots(keys)
-    each = ratios[slot].astype(np.float64)
-    each[keys < 0] = 0
-    unseen = np.flatnonzero((marks[slot] != mark) & (keys >= 0))
-    slot, mark = _slots((keys[unseen] >> 8) + CONTEXT_MARK)
-    each[unseen] = np.where(marks[slot] == mark, ratios[slot], 0.0)
+    distinct, at = np.unique(keys, return_inverse=True)
+    each, known = _look_up(distinct, grams, ratios)
+    unseen = np.flatnonzero(~known & (distinct >= 0))
+    each[unseen] = _look_up((distinct[unseen] >> 8) + CONTEXT_MARK, grams, ratios)[0]
+    each = each[at]
     begins = np.flatnonzero((keys >= 0) & (keys < 256))
     if not len(begins):
         return np.zeros((len(offsets) - 1, 2))
@@ -190,9 +182,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _apply(docs: DataFrame, ratios: np.ndarray, marks: np.ndarray) -> DataFrame:
+def _apply(docs: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """Add `by_words` and `by_root` to doc_id and the other columns given; `text` is dropped."""
-    model = docs.sparkSession.sparkContext.broadcast((ratios, marks))
+    model = docs.sparkSession.sparkContext.broadcast((grams, ratios))
     others = [f for f in docs.schema.fields if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "by_words double, by_root double"])
 
@@ -215,14 +207,14 @@ def train(labelled: DataFrame) -> ToxicityModel:
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select("doc_id", "text", "toxic")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(5))
-    ratios, marks = _table(_log_ratios(written(_count_sequences(rows.where(part != 0)), "toxicity_sequences")))
+    grams, ratios = _table(_log_ratios(written(_count_sequences(rows.where(part != 0)), "toxicity_sequences")))
     others = rows.where(part == 0)
     share = min(1.0, CALIBRATION_ROWS / max(1, others.count()))
     sample = others.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    seen = _apply(sample.select("text", F.col("toxic").cast("int").alias("toxic")), ratios, marks).toPandas()
+    seen = _apply(sample.select("text", F.col("toxic").cast("int").alias("toxic")), grams, ratios).toPandas()
     if seen["toxic"].nunique() < 2:
-        return ToxicityModel(ratios, marks, np.array([1.0, 1.0, -3.0]))
-    return ToxicityModel(ratios, marks, _logistic(seen[["by_words", "by_root"]].to_numpy(), seen["toxic"].to_numpy()))
+        return ToxicityModel(grams, ratios, np.array([1.0, 1.0, -3.0]))
+    return ToxicityModel(grams, ratios, _logistic(seen[["by_words", "by_root"]].to_numpy(), seen["toxic"].to_numpy()))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -232,7 +224,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Repeated rows are scored alike; an empty table gives no rows.
     """
     a, b, c = model.weights.tolist()
-    found = _apply(docs.select("doc_id", "text"), model.ratios, model.marks)
+    found = _apply(docs.select("doc_id", "text"), model.grams, model.ratios)
     odds = F.lit(a) * F.col("by_words") + F.lit(b) * F.col("by_root") + F.lit(c)
     scored = found.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
     return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -226,3 +226,8 @@ def test_toxic_parts_late_in_a_word_count(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score(table, toxicity.train(table.where("doc_id < 400"))).collect()}
     assert sum(got[k] == bad for k, _, bad in rows[400:]) >= 196
+
+
+def test_every_sequence_keeps_its_ratio(spark):
+    grams, ratios = toxicity._table(spark.range(3_000_000).selectExpr("id AS gram", "double(id % 1000) AS ratio", "id AS n"))
+    assert len(grams) == 3_000_000 and (ratios == grams % 1000).all()

@@ -4,7 +4,8 @@ Two small collections of half keys are drawn from each document's word shingles,
 key joining the minima of four hash functions. A table's key pairs one half key of either
 collection, so 12 half keys a side give 144 tables of eight minima each for 96 minima in
 all, where separate tables would take 1,152. At a similarity of 0.85 two texts meet in
-at least one table with a probability of 0.9997, and a document linked to several others is
+at least one table with a probability of 0.9997; lower thresholds take more half keys to keep
+that probability, 17 a side at 0.8. A document linked to several others is
 missed only if it misses them all.
 
 Documents whose half keys nobody shares can meet no one and leave early. In each bucket the
@@ -17,6 +18,7 @@ are never listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,29 +30,36 @@ from candleworks.llm.shingles import common_count, mix, shingle_sets
 from candleworks.llm.storage import perhaps_among, written
 from candleworks.llm.text_bytes import text_slices
 
-HALF_KEYS = 12
+MEETING = 0.9997
 MINIMA = 4
 PERCENT = 85
 BLOCK = 256
 SAMPLE = 64
 
-_SEEDS = mix(np.arange(1, 2 * HALF_KEYS * MINIMA + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def half_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def keys_a_side(percent: int) -> int:
+    """Half keys of either collection with which texts at the threshold meet with a probability of MEETING."""
+    if percent >= 100:
+        return 1
+    return math.ceil(math.log(1 - math.sqrt(MEETING)) / math.log(1 - (percent / 100) ** MINIMA))
+
+
+def half_keys(sets: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
     """Both collections of half keys for each non-empty set: one row per set."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    keys = np.zeros((2 * HALF_KEYS, len(starts)), dtype=np.uint64)
+    keys = np.zeros((2 * count, len(starts)), dtype=np.uint64)
+    seeds = mix(np.arange(1, 2 * count * MINIMA + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
     if len(starts):
-        for k, seed in enumerate(_SEEDS):
+        for k, seed in enumerate(seeds):
             hashed = (sets ^ seed) * _ODD
             hashed ^= hashed >> np.uint64(32)
             keys[k // MINIMA] = mix(keys[k // MINIMA] * _ODD + np.minimum.reduceat(hashed, starts))
     return keys.T
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
+def _signatures(docs: DataFrame, count: int) -> DataFrame:
     """doc_id, the size and a 128-bit digest of its shingle set, and its half keys."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +72,8 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 if len(full):
                     digest[full, 0] = np.add.reduceat(mix(sets), bounds[:-1][full])
                     digest[full, 1] = np.bitwise_xor.reduceat(mix(sets + _ODD), bounds[:-1][full])
-                ends = np.concatenate([[0], np.cumsum((sizes > 0) * 2 * HALF_KEYS)]).astype(np.int32)
-                keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(half_keys(sets, bounds).ravel().view(np.int64)))
+                ends = np.concatenate([[0], np.cumsum((sizes > 0) * 2 * count)]).astype(np.int32)
+                keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(half_keys(sets, bounds, count).ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first : first + len(sizes)], pa.array(sizes), pa.array(digest[:, 0].copy().view(np.int64)), pa.array(digest[:, 1].copy().view(np.int64)), keys],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "half_keys"],
@@ -73,13 +82,13 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, n_shingles long, set_a long, set_b long, half_keys array<long>")
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
+def _candidates(distinct: DataFrame, count: int) -> DataFrame:
     """(pivot, doc_id) pairs of documents that meet in a table."""
     halves = distinct.select("doc_id", F.posexplode("half_keys").alias("at", "half"))
     shared = halves.groupBy("at", "half").agg(F.count("*").alias("n")).where("n > 1")
     met = halves.join(shared, ["at", "half"])
     pair = F.struct("at", "half")
-    left, right = F.col("at") < HALF_KEYS, F.col("at") >= HALF_KEYS
+    left, right = F.col("at") < count, F.col("at") >= count
     met = met.groupBy("doc_id").agg(F.collect_list(F.when(left, pair)).alias("left"), F.collect_list(F.when(right, pair)).alias("right"), F.sum(F.log2("n")).alias("shares"))
     tables = met.select("doc_id", "shares", F.explode("left").alias("l"), "right").select("doc_id", "shares", "l", F.explode("right").alias("r"))
     tables = written(tables.select("doc_id", "shares", F.xxhash64("l.at", "l.half", "r.at", "r.half").alias("key")), "near_tables")
@@ -225,11 +234,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     one row per document: doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links) and kept (whether it is this document). An empty table gives no rows.
     """
-    signed = written(_signatures(docs), "near_signatures")
+    signed = written(_signatures(docs, keys_a_side(percent)), "near_signatures")
     some = signed.where("n_shingles > 0")
     distinct = some.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "half_keys")).alias("first"), F.count("*").alias("n"))
     distinct = written(distinct.select("set_a", "set_b", "n", F.col("first.doc_id").alias("doc_id"), F.col("first.half_keys").alias("half_keys")), "near_distinct")
-    groups = components(_links(docs, _candidates(distinct), percent)).withColumnRenamed("doc_id", "linked")
+    groups = components(_links(docs, _candidates(distinct, keys_a_side(percent)), percent)).withColumnRenamed("doc_id", "linked")
     named = distinct.join(groups, F.col("doc_id") == F.col("linked"), "left").where("n > 1 or linked is not null")
     named = written(named.select("set_a", "set_b", F.coalesce("component_id", "doc_id").alias("found")), "near_groups")
     rows = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")

@@ -34,8 +34,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near duplicates, from a similarity of 0.8 up."""
+    return _without(docs, near_dedup.near_duplicates(docs, percent=80).where("not kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from candleworks.llm import chat, decontamination, exact_dedup, language, line_dedup, near_dedup, packing, toxicity, warc, wavelet
 from candleworks.session import new_run_dir
 
@@ -231,3 +232,12 @@ def test_toxic_parts_late_in_a_word_count(spark):
 def test_every_sequence_keeps_its_ratio(spark):
     grams, ratios = toxicity._table(spark.range(3_000_000).selectExpr("id AS gram", "double(id % 1000) AS ratio", "id AS n"))
     assert len(grams) == 3_000_000 and (ratios == grams % 1000).all()
+
+
+def test_pipeline_drops_near_copies_from_four_fifths_up(spark):
+    assert (near_dedup.keys_a_side(85), near_dedup.keys_a_side(80)) == (12, 17)
+    # Made-up texts: two changed words leave 86 of 106 shingles in common.
+    words = [f"word{k}" for k in range(100)]
+    copy = [f"new{k}" if k in (30, 60) else w for k, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.exchanges import request_time, setting
 from candleworks.operators.watermarks import request_symbol
 
 MINUTE_MS = 60_000
-# Minutes per page each exchange returns.
-PAGE_MINUTES = {"binance": 1000, "kucoin": 1500}
 
 
-def _page_ms() -> Column:
+def page_ms() -> Column:
     """The time one page of the row's exchange covers; NULL when the exchange is unknown."""
-    minutes = F.when(F.col("exchange") == F.lit("kucoin"), F.lit(PAGE_MINUTES["kucoin"])) \
-               .when(F.col("exchange") == F.lit("binance"), F.lit(PAGE_MINUTES["binance"]))
-    return minutes.cast("long") * F.lit(MINUTE_MS)
+    return setting(lambda e: e.page_minutes, "long") * F.lit(MINUTE_MS)
 
 
 def explode_pages(ranges: DataFrame, series: DataFrame) -> DataFrame:
@@ -32,19 +29,17 @@ def explode_pages(ranges: DataFrame, series: DataFrame) -> DataFrame:
                           (last_start + F.lit(MINUTE_MS)).alias("e"))
     reg = series.select("series_id", "exchange", "symbol", "base_asset", "quote_asset")
     j = (spans.filter(F.col("f") < F.col("e")).join(reg, "series_id")
-         .withColumn("step", _page_ms())
+         .withColumn("step", page_ms())
          .filter(F.col("step").isNotNull()))
     n_pages = F.ceil((F.col("e") - F.col("f")) / F.col("step")).cast("int")
     pages = j.withColumn("page_no", F.explode(F.sequence(F.lit(0), n_pages - F.lit(1))))
     pages = pages.withColumn("page_start", F.col("f") + F.col("page_no").cast("long") * F.col("step"))
     return pages.select(
         "request_id", "series_id", F.col("page_no").cast("int").alias("page_no"), "exchange", "symbol",
-        request_symbol(F.col("exchange"), F.col("symbol"), F.col("base_asset"),
-                       F.col("quote_asset")).alias("request_symbol"),
+        request_symbol().alias("request_symbol"),
         "page_start",
         F.least(F.col("page_start") + F.col("step"), F.col("e")).alias("page_end"),
-        F.when(F.col("exchange") == F.lit("kucoin"), F.floor(F.col("page_start") / F.lit(1000)).cast("long"))
-         .otherwise(F.col("page_start")).alias("start_param"),
+        request_time(F.col("page_start")).alias("start_param"),
     )
 
 
@@ -76,7 +71,7 @@ def plan_catch_up_pages(series: DataFrame, latest: DataFrame, now_ms: int) -> Da
     active = series.filter(F.col("is_active"))
     j = active.join(latest, ["symbol", "exchange"], "left")
     listed_ms = (F.unix_micros(F.col("listed_at")) / F.lit(1000)).cast("long")
-    lo = F.coalesce(F.col("last_ts") + F.lit(MINUTE_MS), listed_ms, F.lit(now_ms) - _page_ms())
+    lo = F.coalesce(F.col("last_ts") + F.lit(MINUTE_MS), listed_ms, F.lit(now_ms) - page_ms())
     ranges = (j.select(F.col("series_id").alias("request_id"), "series_id", lo.alias("lo"),
                        F.lit(now_ms).cast("long").alias("hi"))
               .filter(F.col("lo").isNotNull()))

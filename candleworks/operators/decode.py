@@ -1,13 +1,13 @@
 """Decoding landed exchange pages into canonical candle rows.
 
 Bodies are parsed once into Spark's VARIANT type, which keeps JSON types,
-so the page shape can be checked exactly (an array of arrays for binance; an
-object with a string ``code`` for kucoin) before the elements are cast to
-``array<array<string>>``.  Field values then go through ``try_cast``: a
-numeric string or number gives its value, ``"NaN"`` gives NaN and anything
-else gives NULL, which validation reports as a missing field.
+so the page shape can be checked exactly (a list of arrays or of objects,
+inside an envelope or not) before the candles are read as strings.  Field
+values then go through ``try_cast``: a numeric string or number gives its
+value, ``"NaN"`` gives NaN and anything else gives NULL, which validation
+reports as a missing field.
 
-Exchanges are registered in :data:`EXCHANGES` with their payload format.
+How each exchange's payload looks is in ``candleworks.exchanges``.
 :func:`decode_pages` handles every registered exchange in one pass over the
 pages, routing each page by its exchange, and returns candle rows and
 failed-page rows together so a load parses each body once.
@@ -15,42 +15,15 @@ failed-page rows together so a load parses each body once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.schemas import DECODED_COLUMNS
+from candleworks.exchanges import EXCHANGES, Exchange, Payload
+from candleworks.schemas import DECODED_COLUMNS, MEASURE_COLUMNS
 
-# Kucoin's success code in the response envelope.
-KUCOIN_OK = "200000"
-# Candle measures in canonical order, after the open time.
-MEASURES = ("open", "high", "low", "close", "volume")
-
-
-@dataclass(frozen=True)
-class ExchangeFormat:
-    """Where an exchange's payload keeps its candles and fields.
-
-    ``envelope`` is False when the body is the candle array itself and True
-    when it is an object ``{"code": ..., "data": [...]}`` whose ``code`` must
-    equal ``ok_code``.  ``fields`` maps each measure to its array position and
-    ``time_scale`` turns field 0 into epoch milliseconds.
-    """
-
-    envelope: bool
-    fields: dict[str, int]
-    time_scale: int
-    ok_code: str | None = None
-
-
-# Registry of exchange payload formats, by the exchange name pages carry.
-EXCHANGES: dict[str, ExchangeFormat] = {
-    "binance": ExchangeFormat(envelope=False, time_scale=1,
-                              fields={"open": 1, "high": 2, "low": 3, "close": 4, "volume": 5}),
-    "kucoin": ExchangeFormat(envelope=True, time_scale=1000, ok_code=KUCOIN_OK,
-                             fields={"open": 1, "close": 2, "high": 3, "low": 4, "volume": 5}),
-}
+PAGE_COLUMNS = ["page_id", "exchange", "symbol", "fetched_at"]
 
 
 # What counts as a number; casts alone would also read "1d" and "0x1p3".
@@ -73,86 +46,101 @@ def _all_arrays(arr: Column) -> Column:
     return arr.isNotNull() & ~F.exists(arr, lambda e: e.isNull())
 
 
-def _candidates(name: str, fmt: ExchangeFormat, v: Column) -> dict[str, Column]:
-    """Columns read once from a parsed body of exchange ``name``: its candle
-    arrays and, for an envelope, the code and whether it is a JSON string."""
+def _candidates(name: str, payload: Payload, v: Column) -> dict[str, Column]:
+    """Columns read once from a parsed body of exchange ``name``: its candles, each an
+    array of strings, and for an envelope the status and whether it has the right JSON type."""
     mine = F.col("exchange") == F.lit(name)
-    if not fmt.envelope:
-        return {f"_arr_{name}": F.when(mine, F.try_variant_get(v, "$", "array<array<string>>"))}
-    code_v = F.try_variant_get(v, "$.code", "variant")
-    return {
-        f"_arr_{name}": F.when(mine, F.try_variant_get(v, "$.data", "array<array<string>>")),
-        f"_code_{name}": F.when(mine, F.try_variant_get(v, "$.code", "string")),
-        f"_code_is_string_{name}": F.when(mine, F.schema_of_variant(code_v) == F.lit("STRING")),
-    }
+    if payload.keyed:
+        found = F.try_variant_get(v, payload.candles, "array<map<string,string>>")
+        found = F.transform(found, lambda c: F.when(c.isNotNull(), F.array(
+            *[F.try_element_at(c, F.lit(k)) for k in payload.keys])))
+    else:
+        found = F.try_variant_get(v, payload.candles, "array<array<string>>")
+    read = {f"_arr_{name}": F.when(mine, found)}
+    if payload.status:
+        status = F.try_variant_get(v, payload.status, "variant")
+        read[f"_status_{name}"] = F.when(mine, F.try_variant_get(v, payload.status, "string"))
+        read[f"_status_typed_{name}"] = F.when(mine, F.schema_of_variant(status) == F.lit(payload.status_type))
+    return read
 
 
-def _shape_detail(name: str, fmt: ExchangeFormat) -> Column:
+def _shape_detail(name: str, payload: Payload) -> Column:
     """Failure detail of an HTTP-200 body of exchange ``name``, NULL when it has the right shape."""
     arrays_ok = _all_arrays(F.col(f"_arr_{name}"))
-    if not fmt.envelope:
+    if not payload.status:
         return F.when(~arrays_ok, F.lit("unparsable"))
-    is_string = F.coalesce(F.col(f"_code_is_string_{name}"), F.lit(False))
-    ok = is_string & (F.col(f"_code_{name}") == F.lit(fmt.ok_code)) & arrays_ok
-    return F.when(~is_string, F.lit("unparsable")).when(~ok, F.lit("envelope_error"))
+    typed = F.coalesce(F.col(f"_status_typed_{name}"), F.lit(False))
+    ok = typed & (F.col(f"_status_{name}") == F.lit(payload.success)) & arrays_ok
+    return F.when(~typed, F.lit("unparsable")).when(~ok, F.lit("envelope_error"))
 
 
-def _by_exchange(exchanges: dict[str, ExchangeFormat], pick) -> Column:
+def _by_exchange(exchanges: Mapping[str, Exchange], pick: Callable[[str, Payload], Column]) -> Column:
     expr = F.lit(None)
-    for name, fmt in exchanges.items():
-        expr = F.when(F.col("exchange") == F.lit(name), pick(name, fmt)).otherwise(expr)
+    for name, exchange in exchanges.items():
+        expr = F.when(F.col("exchange") == F.lit(name), pick(name, exchange.payload)).otherwise(expr)
     return expr
 
 
-def decode_pages(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
-    """Candle rows and failed-page rows of every page, or of the given exchanges' pages only.
-
-    A candle row has ``pos`` set and ``detail`` NULL.  A failed page gives one
-    row with ``pos`` NULL and ``detail`` one of ``no_response``,
-    ``http_error``, ``no_body``, ``unparsable`` or ``envelope_error``; a page
-    that parses but holds no candles gives no row.  A page of an unregistered
-    exchange has no known shape and fails as ``unparsable``.  Pages landed twice give
-    their rows twice (see :func:`candles` and :func:`failures`).
+def _routed(pages: DataFrame, exchanges: Mapping[str, Exchange], keep: Sequence[str] = PAGE_COLUMNS) -> DataFrame:
+    """Each page with its failure ``detail``, or NULL and its candles in ``_elements``.
 
     Each body is parsed and converted once: the projections are staged so
     the parsed value and the candle arrays are computed before they are
     used several times.
     """
-    if exchanges is None:
-        exchanges = EXCHANGES
-    else:
-        pages = pages.filter(F.col("exchange").isin(*exchanges))
     known = F.coalesce(F.col("exchange").isin(*exchanges), F.lit(False))
-    keep = ["page_id", "exchange", "symbol", "fetched_at"]
     parsed = (pages
               .select(*keep, "http_status", F.col("body").isNull().alias("_no_body"),
                       F.try_parse_json("body").alias("_v")))
     read: dict[str, Column] = {}
-    for name, fmt in exchanges.items():
-        read.update(_candidates(name, fmt, F.col("_v")))
+    for name, exchange in exchanges.items():
+        read.update(_candidates(name, exchange.payload, F.col("_v")))
     shaped = parsed.select(*keep, "http_status", "_no_body", *[c.alias(n) for n, c in read.items()])
     detail = (F.when(F.col("http_status").isNull(), F.lit("no_response"))
               .when(F.col("http_status") != F.lit(200), F.lit("http_error"))
               .when(F.col("_no_body"), F.lit("no_body"))
               .when(~known, F.lit("unparsable"))
-              .otherwise(_by_exchange(exchanges, lambda name, fmt: _shape_detail(name, fmt))))
-    routed = (shaped.withColumn("detail", detail)
-              .select(*keep, "detail", F.when(F.col("detail").isNull(), _by_exchange(
-                  exchanges, lambda name, fmt: F.col(f"_arr_{name}"))).alias("_elements")))
-    exploded = routed.select(*keep, "detail", F.posexplode_outer("_elements").alias("pos", "_e"))
+              .otherwise(_by_exchange(exchanges, _shape_detail)))
+    return (shaped.withColumn("detail", detail)
+            .select(*keep, "detail", F.when(F.col("detail").isNull(), _by_exchange(
+                exchanges, lambda name, payload: F.col(f"_arr_{name}"))).alias("_elements")))
+
+
+def page_outcomes(pages: DataFrame, exchanges: Mapping[str, Exchange] = EXCHANGES) -> DataFrame:
+    """Every page without its body, with its failure ``detail``, or NULL and the number of ``candles`` it holds."""
+    keep = [c for c in pages.columns if c not in ("http_status", "body")]
+    return _routed(pages, exchanges, keep).select(*keep, "detail", F.size("_elements").cast("long").alias("candles"))
+
+
+def decode_pages(pages: DataFrame, exchanges: Mapping[str, Exchange] | None = None) -> DataFrame:
+    """Candle rows and failed-page rows of every page, or of the given exchanges' pages only.
+
+    A candle row has ``pos`` set and ``detail`` NULL.  A failed page gives one
+    row with ``pos`` NULL and ``detail`` one of ``no_response``,
+    ``http_error``, ``no_body``, ``unparsable`` or ``envelope_error``; a page
+    that parses but holds no candles gives no row.  A page of an unregistered
+    exchange has no known shape and fails as ``unparsable``.  Pages landed twice give
+    their rows twice (see :func:`candles` and :func:`failures`).
+    """
+    if exchanges is None:
+        exchanges = EXCHANGES
+    else:
+        pages = pages.filter(F.col("exchange").isin(*exchanges))
+    exploded = _routed(pages, exchanges).select(
+        *PAGE_COLUMNS, "detail", F.posexplode_outer("_elements").alias("pos", "_e"))
     rows = exploded.filter(F.col("detail").isNotNull() | F.col("pos").isNotNull())
     # One CASE per element puts its fields in canonical order (time, open,
     # high, low, close, volume); each field is then read once by position.
-    canonical = _by_exchange(exchanges, lambda name, fmt: F.array(
-        F.get(F.col("_e"), 0), *[F.get(F.col("_e"), fmt.fields[m]) for m in MEASURES]))
-    scale = _by_exchange(exchanges, lambda name, fmt: F.lit(fmt.time_scale).cast("long"))
+    canonical = _by_exchange(exchanges, lambda name, payload: F.col("_e") if payload.keyed else F.array(
+        *[F.get(F.col("_e"), k) for k in payload.keys]))
+    scale = _by_exchange(exchanges, lambda name, payload: F.lit(payload.time_scale).cast("long"))
     ordered = rows.select("page_id", "pos", "symbol", "exchange", "fetched_at", "detail",
                           canonical.alias("_f"), scale.alias("_scale"))
     f = F.col("_f")
     ts = F.try_multiply(_whole_number(f[0]), F.col("_scale"))
     return ordered.select(
         "page_id", F.col("pos").cast("int").alias("pos"), ts.cast("long").alias("timestamp"),
-        *[_number(f[i + 1]).alias(m) for i, m in enumerate(MEASURES)],
+        *[_number(f[i + 1]).alias(m) for i, m in enumerate(MEASURE_COLUMNS)],
         "symbol", F.lit("1m").alias("interval"), "exchange", "fetched_at", "detail")
 
 
@@ -178,7 +166,7 @@ def decode_kucoin(pages: DataFrame) -> DataFrame:
     return candles(decode_pages(pages, {"kucoin": EXCHANGES["kucoin"]}))
 
 
-def unify_exchanges(pages: DataFrame, exchanges: dict[str, ExchangeFormat] | None = None) -> DataFrame:
+def unify_exchanges(pages: DataFrame, exchanges: Mapping[str, Exchange] | None = None) -> DataFrame:
     """All pages routed to their exchange's format, as one candle schema.
 
     Pages of unregistered exchanges give no candles; :func:`quarantine_pages` lists them.  The same candle from

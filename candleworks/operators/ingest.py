@@ -28,6 +28,11 @@ def check_decoded(decoded: DataFrame) -> DataFrame:
                    .withColumn("is_valid", quality.is_valid(ms, F.col("fetched_at"))))
 
 
+def valid_minutes(decoded: DataFrame) -> DataFrame:
+    """The minutes for which decoded pages hold a valid candle: page, series and timestamp."""
+    return check_decoded(decoded).filter(F.col("is_valid")).select("page_id", "symbol", "exchange", "timestamp")
+
+
 def rejected_candles(decoded: DataFrame) -> DataFrame:
     """Decoded candles that fail a check, with their reasons, for quarantine."""
     return check_decoded(decoded).filter(~F.col("is_valid"))

@@ -69,18 +69,23 @@ def seed_bronze(store: MedallionStore, raw: DataFrame, load_id: str = "history")
     return store.append_absent(store.raw_ohlc, _candle_date(rows), BRONZE_KEY, "candle_date")
 
 
-def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None = None) -> DataFrame:
+def decoded_pages(pages: DataFrame) -> DataFrame:
+    """Pages decoded once; the kept rows serve every step of a load, which then reads plain columns."""
+    return decode.decode_pages(pages).checkpoint(eager=True)
+
+
+def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None = None,
+                 parsed: DataFrame | None = None) -> DataFrame:
     """Load landed pages into bronze and return the appended candles.
 
     Failed pages go to quarantine with their failure, rejected candles with
     their reasons; valid candles whose key bronze lacks are appended, first
     arrival by ``(fetched_at, page_id, pos)``; a per-series summary is written.
-    Re-running the same load appends nothing.
+    Re-running the same load appends nothing.  ``parsed`` may hold the pages as
+    :func:`decoded_pages` gives them.
     """
     load_id = load_id or uuid.uuid4().hex
-    # Bodies are parsed once; the checkpoint keeps the decoded rows so the
-    # quarantine, the rejects, the append and the summary all reuse them.
-    parsed = decode.decode_pages(pages).checkpoint(eager=True)
+    parsed = decoded_pages(pages) if parsed is None else parsed
     quarantined = decode.failures(parsed).withColumn("load_id", F.lit(load_id))
     store.overwrite_partitions(store.quarantine_pages, quarantined)
     decoded = decode.candles(parsed)

@@ -52,7 +52,21 @@ BACKFILL_REQUESTS = T.StructType([
     T.StructField("requested_by", T.StringType()),
 ])
 
+EXCHANGE_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType()),
+    T.StructField("exchange", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("range_start", T.LongType()),
+    T.StructField("range_end", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("replied_at", T.LongType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
+    "exchange_replies": EXCHANGE_REPLIES,
     "raw_ohlc": RAW_OHLC,
     "standby_candles": RAW_OHLC,
     "kline_pages": KLINE_PAGES,

@@ -47,3 +47,8 @@ def tracked_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges that someone asked to re-fetch."""
     return read_table(spark, data_dir, "backfill_requests")
+
+
+def exchange_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded answers of the exchanges to range requests, one row per attempt."""
+    return read_table(spark, data_dir, "exchange_replies")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from candleworks import schemas
+from candleworks.exchanges import EXCHANGES
 from candleworks.operators import backfill
 from candleworks.sources.exchange_api import http_fetcher, request_params
 
@@ -14,11 +15,11 @@ T0 = 1704067200000
 
 
 def test_request_params_follow_each_exchange():
-    assert request_params("binance", "BTCUSDT", "1m", 1000, T0 + 1) == {
+    assert request_params(EXCHANGES["binance"], "BTCUSDT", "1m", 1000, T0 + 1) == {
         "symbol": "BTCUSDT", "interval": "1m", "limit": 1000, "startTime": T0 + 1}
-    assert request_params("kucoin", "BTC-USDT", "1min", None, T0 // 1000) == {
+    assert request_params(EXCHANGES["kucoin"], "BTC-USDT", "1min", None, T0 // 1000) == {
         "symbol": "BTC-USDT", "type": "1min", "startAt": T0 // 1000}
-    assert request_params("binance", "BTCUSDT", "1m", 1000, None) == {
+    assert request_params(EXCHANGES["binance"], "BTCUSDT", "1m", 1000, None) == {
         "symbol": "BTCUSDT", "interval": "1m", "limit": 1000}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candleworks.exchanges import request_time, setting
 from candleworks.functions import epochs
 from candleworks.operators.decode import page_outcomes
+from candleworks.operators.ranges import minutes_inside
 from candleworks.operators.watermarks import request_symbol
 from candleworks.schemas import KLINE_PAGES, SERIES_KEY
 
@@ -49,19 +50,6 @@ def window_outcomes(tried: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("good"), F.col("candles"))), F.lit(0).cast("long")).alias("candles"))
 
 
-def _per_day(windows: DataFrame) -> DataFrame:
-    """Each window once per UTC day it covers, so a join by day splits long series."""
-    first, last = (F.floor(c / F.lit(epochs.DAY_MS)) for c in (F.col("range_start"), F.col("range_end") - F.lit(1)))
-    return windows.filter(F.col("range_start") < F.col("range_end")).withColumn("_day", F.explode(F.sequence(first, last)))
-
-
-def minutes_inside(windows: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Pairs of a window and a minute of its series that lies inside; ``minutes`` has the series key and ``timestamp``."""
-    days = minutes.select(*SERIES_KEY, "timestamp", F.floor(F.col("timestamp") / F.lit(epochs.DAY_MS)).alias("_day"))
-    return (_per_day(windows).join(days, [*SERIES_KEY, "_day"])
-            .filter((F.col("timestamp") >= F.col("range_start")) & (F.col("timestamp") < F.col("range_end"))).drop("_day"))
-
-
 def missing_minutes(windows: DataFrame, clean: DataFrame) -> DataFrame:
     """Windows that lack candles, with the number ``missing``."""
     stored = minutes_inside(windows.select(*WINDOW), clean).groupBy(*WINDOW).agg(F.count(F.lit(1)).alias("stored"))

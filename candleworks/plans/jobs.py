@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.operators import (analytics, bars, decode, dedupe, ingest, monitoring, timedim,
+from candleworks.operators import (analytics, bars, decode, dedupe, ingest, monitoring, neighbours, timedim,
                                    validation, watermarks)
 from candleworks.sources import tables
 
@@ -261,6 +261,11 @@ def cross_exchange_spread_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cross_exchange_spread(ohlc_1h(spark, data_dir))
 
 
+def align_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known price of each symbol on both exchanges, minute by minute."""
+    return neighbours.align_exchanges(_clean(spark, data_dir))
+
+
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1%, 5%, 50%, 95% and 99% quantiles of hourly returns per series."""
     return analytics.return_quantiles(returns_1h(spark, data_dir))

@@ -25,7 +25,7 @@ from candleworks import session as sessions
 from candleworks.functions import epochs
 from candleworks.operators import analytics
 from candleworks.operators import bars as bar_ops
-from candleworks.operators import decode, ingest, timedim
+from candleworks.operators import decode, ingest, liquidity, neighbours, timedim
 from candleworks.operators.dedupe import clean_candles, first_arrival
 from candleworks.operators.validation import with_checks
 from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS, DIM_COLUMNS, SERIES_KEY
@@ -178,13 +178,42 @@ def _bars_for_store(candles: DataFrame, timeframe: str) -> DataFrame:
     return out.withColumn("period", F.trunc(F.to_date("tf_time"), "month"))
 
 
-def refresh_rollups(store: MedallionStore) -> None:
-    """Rebuild every timeframe's stored bars from the fact table, replacing old contents."""
+def refresh_rollups(store: MedallionStore, excluded: DataFrame | None = None) -> None:
+    """Rebuild every timeframe's stored bars from the fact table, replacing old contents.
+
+    Candles whose key is in ``excluded`` are left out of the bars.
+    """
     fact = store.table(store.fact_candles)
+    if excluded is not None:
+        fact = fact.join(excluded.select(*FACT_KEY), FACT_KEY, "left_anti")
     for tf in epochs.TIMEFRAMES:
         store.replace(store.bars(tf), _bars_for_store(fact, tf))
 
 
+def screen_bad_ticks(store: MedallionStore) -> DataFrame:
+    """Log candles whose price jumps away and straight back, and rebuild the published bars without them.
+
+    The stored candles stay as they are.  Returns the log, ``silver.state_bad_ticks``.
+    """
+    log = store.state("bad_ticks")
+    store.attach(log, f"""(`timestamp` BIGINT, symbol STRING, exchange STRING, close DOUBLE, before DOUBLE,
+        after DOUBLE, ingest_id BIGINT) USING parquet LOCATION '{store.root}/silver/state_bad_ticks'""")
+    store.replace(log, neighbours.bad_ticks(store.table(store.fact_candles)))
+    refresh_rollups(store, store.table(log))
+    store.publish_gold_views()
+    return store.table(log)
+
+
+def store_volume_summaries(store: MedallionStore, candles: DataFrame) -> DataFrame:
+    """Write the daily volume summaries of every month in ``candles``, which must hold those months whole."""
+    name = store.state("volume_summaries")
+    store.attach(name, f"""(symbol STRING, exchange STRING, candle_date DATE, n BIGINT, step INT, points ARRAY<DOUBLE>,
+        period DATE) USING parquet PARTITIONED BY (period) LOCATION '{store.root}/silver/state_volume_summaries'""")
+    fresh = liquidity.daily_summaries(candles).withColumn("period", F.trunc("candle_date", "month"))
+    store.overwrite_partitions(name, fresh)
+    return store.table(name)
+
+
 def _bar_dates(starts: list[dt.date], timeframe: str) -> list[dt.date]:
     """All UTC dates that bars starting on ``starts`` cover."""
     days = {"1w": lambda d: 7, "1mth": lambda d: calendar.monthrange(d.year, d.month)[1]}.get(timeframe, lambda d: 1)
@@ -344,6 +373,20 @@ def session_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.session_returns(spark.table(store.publish_candle_view()))
 
 
+def screen_bad_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of suspect candles after promoting ``raw_ohlc`` and publishing bars without them."""
+    store = new_store(spark, "screen_bad_ticks")
+    promote_fact(store, tables.raw_ohlc(spark, data_dir))
+    return screen_bad_ticks(store)
+
+
+def liquidity_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume quantiles per day, week and month, read from stored daily summaries alone."""
+    store = new_store(spark, "liquidity_quantiles")
+    summaries = store_volume_summaries(store, clean_candles(tables.raw_ohlc(spark, data_dir)))
+    return reduce(DataFrame.unionByName, [liquidity.volume_quantiles(summaries, tf) for tf in ("1d", "1w", "1mth")])
+
+
 def medallion_inventory(store: MedallionStore) -> DataFrame:
     """Every table and view of the store scanned by name: layer, name, columns and rows.
 

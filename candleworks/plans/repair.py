@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.operators import decode, ingest, replies
+from candleworks.operators.ranges import minutes_inside
 from candleworks.operators.replies import WINDOW
 from candleworks.plans import ingestion, loads
 from candleworks.schemas import SERIES_KEY
@@ -44,7 +45,7 @@ def repair_gaps(store: MedallionStore, series: DataFrame, windows: DataFrame, fe
     bronze = store.table(store.raw_ohlc).filter(F.col("interval") == F.lit("1m"))
     gaps = replies.missing_minutes(asked.join(active, SERIES_KEY, "left_semi"), bronze).checkpoint(eager=True)
     # What was stored before the load decides which minutes count as recovered.
-    before = replies.minutes_inside(gaps, bronze).select(*WINDOW, "timestamp").checkpoint(eager=True)
+    before = minutes_inside(gaps, bronze).select(*WINDOW, "timestamp").checkpoint(eager=True)
     tried, parsed, appended = _ask(store, replies.range_requests(gaps, series), fetcher)
     ingestion.refresh_silver(store, appended)
 

@@ -130,3 +130,42 @@ def late_arrivals(raw: DataFrame, late_after_ms: int = 3_600_000) -> DataFrame:
                  F.max("delay").alias("max_delay_ms"))
             .select(*SERIES_KEY, "date", "rows", "late_rows", "max_delay_ms",
                     (F.col("late_rows") / F.col("rows")).alias("late_share")))
+
+
+def merge_delivery_hours(hours: DataFrame, *also: str) -> DataFrame:
+    """One row per series and hour from any number of partial ones; order and repeats don't matter."""
+    return hours.groupBy(*SERIES_KEY, "hour_ms", *also).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+
+
+def delivery_hours(raw: DataFrame) -> DataFrame:
+    """First and last delivery of a valid one-minute candle per series and UTC hour of arrival.
+
+    Rows with a NULL series hold the first and last arrival of any raw row.  A
+    silence of over an hour always spans hours, so these two times are enough to find it.
+    """
+    at = F.col("fetched_at")
+    arrived = raw.filter(at.isNotNull()).withColumns({"hour_ms": epochs.bucket_start(at, "1h"), "first_at": at, "last_at": at})
+    valid = with_checks(arrived).filter(F.col("is_valid") & (F.col("interval") == F.lit("1m")))
+    columns = ["hour_ms", "first_at", "last_at"]
+    none = F.lit(None).cast("string")
+    everything = arrived.select(none.alias("symbol"), none.alias("exchange"), *columns)
+    return merge_delivery_hours(valid.select(*SERIES_KEY, *columns).unionByName(everything))
+
+
+def silences(hours: DataFrame, series: DataFrame, silence_ms: int = 3_600_000) -> DataFrame:
+    """Stretches without a delivery longer than ``silence_ms``, per active series.
+
+    ``hours`` is what :func:`delivery_hours` gives.  Watching starts with the first
+    arrival of any row and ends with the newest.  ``cleared_at`` is the delivery
+    that ended a silence, NULL if none did.
+    """
+    watch = hours.filter(F.col("symbol").isNull()).agg(F.min("first_at").alias("start"), F.max("last_at").alias("end")).first()
+    active = series.filter(F.col("is_active")).select("series_id", *SERIES_KEY)
+    start, end = (F.lit(watch[name]).cast("long") for name in ("start", "end"))
+    edge = lambda at, is_end: active.select("series_id", *SERIES_KEY, at.alias("first_at"), at.alias("last_at"), F.lit(is_end).alias("is_end"))
+    seen = active.join(hours.select(*SERIES_KEY, "first_at", "last_at"), SERIES_KEY).withColumn("is_end", F.lit(False))
+    points = seen.unionByName(edge(start, False)).unionByName(edge(end, True))
+    order = Window.partitionBy("series_id").orderBy("first_at", "is_end", "last_at")
+    stretches = points.withColumn("silent_from", F.lag("last_at").over(order)).filter(F.col("first_at") - F.col("silent_from") > F.lit(silence_ms))
+    return stretches.select("series_id", *SERIES_KEY, "silent_from", (F.col("silent_from") + F.lit(silence_ms)).alias("raised_at"),
+                            F.when(~F.col("is_end"), F.col("first_at")).alias("cleared_at"))

@@ -29,3 +29,9 @@ def raw_candle_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed exchange pages as they land."""
     return file_stream(spark, path, "kline_pages", max_files_per_trigger)
+
+
+def range_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+    """Time ranges to ask of the exchanges, as planned ranges land as Parquet files."""
+    schema = "exchange string, symbol string, range_start bigint, range_end bigint"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)

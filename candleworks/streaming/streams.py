@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions import epochs
-from candleworks.operators import monitoring
+from candleworks.operators import monitoring, replies
 from candleworks.operators.bars import with_returns
 from candleworks.operators.validation import with_checks
 from candleworks.operators.watermarks import series_watermarks
-from candleworks.plans import loads
+from candleworks.plans import ingestion, loads
 from candleworks.schemas import CANDLE_COLUMNS, GOLD_COLUMNS, SERIES_KEY
+from candleworks.sources.exchange_api import Fetcher
 from candleworks.sources.store import MedallionStore
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -37,8 +38,14 @@ def run(stream: DataFrame, handler: BatchHandler, checkpoint: str, name: str,
     return query
 
 
-def _batch_load_id(stream: str, batch_id: int) -> str:
-    return f"{stream}-{batch_id:012d}"
+def _batch_load_id(batch: DataFrame, batch_id: int) -> str:
+    """A load id that only this batch of this query has, also after a restart.
+
+    Spark keeps a query's id in its checkpoint, so a repeated batch replaces its own
+    rows and another stream on the same store never does.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id or 'batch'}-{batch_id:012d}"
 
 
 def _valid_minutes(batch: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def facts(store: MedallionStore) -> DataFrame:
 def page_handler(store: MedallionStore) -> BatchHandler:
     """Load each batch of landed pages into bronze with quarantine and summary."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loads.ingest_pages(store, batch, _batch_load_id("pages", batch_id))
+        loads.ingest_pages(store, batch, _batch_load_id(batch, batch_id))
     return handle
 
 
@@ -114,7 +121,7 @@ def reject_handler(store: MedallionStore) -> BatchHandler:
         USING parquet PARTITIONED BY (batch_id) LOCATION '{store.root}/silver/state_exchange_rows'""")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = _batch_load_id("rejects", batch_id)
+        load_id = _batch_load_id(batch, batch_id)
         loads.quarantine_raw(store, batch, load_id)
         rejected = store.table(store.rejected_candles).filter(F.col("load_id") == F.lit(load_id))
         per = (rejected.select("exchange", F.explode("reasons").alias("reason"),
@@ -200,6 +207,74 @@ def current_gaps(store: MedallionStore) -> DataFrame:
     return inside.unionByName(across)
 
 
+# --- silent series -----------------------------------------------------------------------------
+
+def silence_handler(store: MedallionStore, series: DataFrame) -> BatchHandler:
+    """Keep the first and last delivery of each series and hour, and the list of alerts current.
+
+    A batch is merged into the hours it touches by minimum and maximum, so late
+    rows correct the list and a repeated batch changes nothing.  Alerts are
+    raised against the newest arrival of any series, so a silent one needs no
+    row of its own.
+    """
+    hours, alerts = store.state("delivery_hours"), store.state("silence_alerts")
+    store.attach(hours, f"""(symbol STRING, exchange STRING, hour_ms BIGINT, first_at BIGINT, last_at BIGINT, arrival_date DATE)
+        USING parquet PARTITIONED BY (arrival_date) LOCATION '{store.root}/silver/state_delivery_hours'""")
+    store.attach(alerts, f"""(series_id BIGINT, symbol STRING, exchange STRING, silent_from BIGINT, raised_at BIGINT,
+        cleared_at BIGINT) USING parquet LOCATION '{store.root}/silver/state_silence_alerts'""")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = monitoring.delivery_hours(batch).withColumn("arrival_date", epochs.utc_date(F.col("hour_ms"))).checkpoint(eager=True)
+        dates = [r[0] for r in fresh.select("arrival_date").distinct().collect()]
+        if not dates:
+            return
+        known = store.table(hours).filter(F.col("arrival_date").isin(dates))
+        merged = monitoring.merge_delivery_hours(known.unionByName(fresh), "arrival_date")
+        store.overwrite_partitions(hours, merged.checkpoint(eager=True))
+        store.replace(alerts, monitoring.silences(store.table(hours), series))
+    return handle
+
+
+def current_silences(store: MedallionStore) -> DataFrame:
+    """The alerts as of the last batch; ``cleared_at`` is NULL while a series is silent."""
+    return store.table(store.state("silence_alerts"))
+
+
+# --- pages asked of the exchanges -----------------------------------------------------------------
+
+def exchange_handler(store: MedallionStore, series: DataFrame | None, fetcher: Fetcher) -> BatchHandler:
+    """Ask the exchanges for each range that streams in, until it is answered or out of attempts.
+
+    Every reply that was needed is landed as a page, failed ones with their
+    error, and the range's outcome is recorded.  A range with an outcome is
+    never asked for again, whatever is streamed in twice or after a restart.
+    With ``series`` requests carry the parameters of their registered series.
+    """
+    name = store.state("range_outcomes")
+    store.attach(name, f"""(exchange STRING, symbol STRING, range_start BIGINT, range_end BIGINT, attempts INT, reply_id BIGINT,
+        candles BIGINT, range_date DATE) USING parquet PARTITIONED BY (range_date) LOCATION '{store.root}/silver/state_range_outcomes'""")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        asked = batch.select(*replies.WINDOW).distinct().withColumn("range_date", epochs.utc_date(F.col("range_start")))
+        asked = asked.checkpoint(eager=True)
+        dates = [r[0] for r in asked.select("range_date").distinct().collect()]
+        known = store.table(name).filter(F.col("range_date").isin(dates)) if dates else store.table(name).limit(0)
+        due = asked.join(known, replies.WINDOW, "left_anti")
+        requests = due if series is None else replies.range_requests(due, series)
+        answers = fetcher(requests).checkpoint(eager=True)
+        tried = replies.tried_replies(answers).checkpoint(eager=True)
+        ingestion.land_pages(store, replies.landed_pages(answers, tried), _batch_load_id(batch, batch_id))
+        # Recorded last: a batch that stopped before this line asks again, one that stopped after it doesn't.
+        outcomes = replies.window_outcomes(tried).withColumn("range_date", epochs.utc_date(F.col("range_start")))
+        store.append(name, outcomes.checkpoint(eager=True))
+    return handle
+
+
+def range_outcomes(store: MedallionStore) -> DataFrame:
+    """What came of every range asked for: attempts, the good reply and its candles."""
+    return store.table(store.state("range_outcomes")).drop("range_date")
+
+
 # --- pages through gold ----------------------------------------------------------------------
 
 def bootstrap_history(store: MedallionStore, raw_history: DataFrame) -> None:
@@ -215,7 +290,7 @@ def bootstrap_history(store: MedallionStore, raw_history: DataFrame) -> None:
 def refresh_handler(store: MedallionStore) -> BatchHandler:
     """Take each batch of pages through bronze, the dimension, facts and touched bars."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        appended = loads.ingest_pages(store, batch, _batch_load_id("refresh", batch_id))
+        appended = loads.ingest_pages(store, batch, _batch_load_id(batch, batch_id))
         loads.load_dim_time(store, appended)
         loads.promote_fact(store, appended)
         loads.refresh_touched(store, appended)

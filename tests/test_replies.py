@@ -14,6 +14,8 @@ from candleworks import schemas
 from candleworks.operators import replies
 from candleworks.operators.reference_sql import reference_sql
 from candleworks.plans import ingestion, loads, repair
+from candleworks.sources import landing, tables
+from candleworks.streaming import streams
 from tests.compare import duck_rows
 
 T0 = 1704067200000
@@ -137,3 +139,22 @@ def test_unknown_exchange_is_a_failed_page(spark):
     busy = lambda url, params: (503, None, "HTTP 503")
     tries = http_range_fetcher(busy, 1, attempts=3, delay_s=0)(requests.withColumn("end_param", requests.range_end)).collect()
     assert sorted((t.exchange, t.attempt) for t in tries) == [("binance", 1), ("binance", 2), ("binance", 3), ("elsewhere", 1)]
+
+
+def test_streamed_ranges_are_asked_once(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    recorded = tables.exchange_replies(spark, data_dir)
+    asked: list[tuple] = []
+
+    def fetcher(requests):
+        asked.extend(tuple(r[c] for c in replies.WINDOW) for r in requests.collect())
+        return replies.recorded(recorded)(requests)
+
+    windows = recorded.select(*replies.WINDOW).distinct().orderBy(*replies.WINDOW)
+    store = loads.new_store(spark, "test_ranges")
+    for part in (windows.limit(20), windows):  # the second landing repeats ranges of the first
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        streams.run(landing.range_stream(spark, f"{scratch}/landing"), streams.exchange_handler(store, None, fetcher), f"{scratch}/checkpoint", "ranges")
+    expected = {(*w, n, reply_id, len(candles)) for w, (n, reply_id, _, candles) in answers(data_dir).items()}
+    assert {tuple(r) for r in streams.range_outcomes(store).collect()} == expected
+    assert len(asked) == len(set(asked)) == len(expected)

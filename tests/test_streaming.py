@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from candleworks.operators import dedupe
+from candleworks.plans import loads
 from candleworks.schemas import CANDLE_COLUMNS
 from candleworks.sources import landing
 from candleworks.sources.store import MedallionStore
@@ -47,3 +48,29 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     handler(raw, 0)
     handler(raw, 0)
     assert store.table(store.fact_candles).count() == dedupe.clean_candles(raw).count()
+
+
+def test_streams_on_one_store_keep_their_own_quarantine(spark, scratch):
+    raw = _raw(spark)
+    raw.coalesce(1).write.parquet(f"{scratch}/landing")
+    store = MedallionStore(spark, f"{scratch}/store", f"id_{uuid.uuid4().hex[:6]}_").create()
+    for name in ("a", "b"):
+        streams.run(landing.raw_candle_stream(spark, f"{scratch}/landing"), streams.reject_handler(store), f"{scratch}/{name}", name)
+    rejected = store.table(store.rejected_candles).groupBy("load_id").count().collect()
+    assert [r["count"] for r in rejected] == [1, 1]
+
+
+def test_silence_alerts_follow_late_rows(spark):
+    hour = 3_600_000
+    series = spark.createDataFrame([(1, "S", "binance", True), (2, "S", "kucoin", True), (3, "S", "kucoin", False)],
+                                   "series_id long, symbol string, exchange string, is_active boolean")
+    row = lambda i, exchange, at: (i, T0 - 60_000, 1.0, 2.0, 0.5, 1.5, 1.0, "S", "1m", exchange, at)
+    store = loads.new_store(spark, "test_silence")
+    handler = streams.silence_handler(store, series)
+    alerts = lambda: {tuple(r)[0:1] + tuple(r)[3:] for r in streams.current_silences(store).collect()}
+    handler(raw_rows(spark, [row(1, "binance", T0), row(2, "binance", T0 + 3 * hour), row(3, "other", T0 + 4 * hour + 1)]), 0)
+    assert alerts() == {(1, T0, T0 + hour, T0 + 3 * hour), (1, T0 + 3 * hour, T0 + 4 * hour, None), (2, T0, T0 + hour, None)}
+    late = raw_rows(spark, [row(4, "binance", T0 + hour), row(5, "binance", T0 + 2 * hour), row(6, "kucoin", T0 + 4 * hour)])
+    for _ in range(2):
+        handler(late, 1)
+        assert alerts() == {(1, T0 + 3 * hour, T0 + 4 * hour, None), (2, T0, T0 + hour, T0 + 4 * hour)}

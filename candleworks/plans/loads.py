@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from candleworks import session as sessions
 from candleworks.functions import epochs
@@ -70,8 +71,12 @@ def seed_bronze(store: MedallionStore, raw: DataFrame, load_id: str = "history")
 
 
 def decoded_pages(pages: DataFrame) -> DataFrame:
-    """Pages decoded once; the kept rows serve every step of a load, which then reads plain columns."""
-    return decode.decode_pages(pages).checkpoint(eager=True)
+    """Pages decoded once; the cached rows serve every step of a load, which then reads plain columns.
+
+    Nothing is copied to storage: rows of a lost executor are decoded again from the
+    landed pages.  Call ``unpersist`` after the load.
+    """
+    return decode.decode_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None = None,
@@ -85,7 +90,12 @@ def ingest_pages(store: MedallionStore, pages: DataFrame, load_id: str | None =
     :func:`decoded_pages` gives them.
     """
     load_id = load_id or uuid.uuid4().hex
-    parsed = decoded_pages(pages) if parsed is None else parsed
+    if parsed is None:
+        parsed = decoded_pages(pages)
+        try:
+            return ingest_pages(store, pages, load_id, parsed)
+        finally:
+            parsed.unpersist()
     quarantined = decode.failures(parsed).withColumn("load_id", F.lit(load_id))
     store.overwrite_partitions(store.quarantine_pages, quarantined)
     decoded = decode.candles(parsed)

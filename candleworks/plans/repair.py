@@ -61,6 +61,7 @@ def repair_gaps(store: MedallionStore, series: DataFrame, windows: DataFrame, fe
         *WINDOW, F.coalesce("attempts", F.lit(0)).alias("attempts"), "missing", recovered.alias("recovered"),
         F.when(answered, F.col("missing") - recovered).otherwise(zero).alias("no_candle"),
         F.when(answered, zero).otherwise(F.col("missing")).alias("unreachable"))).checkpoint(eager=True)
+    parsed.unpersist()
     ingestion.keep_unreachable(store, report.filter(F.col("unreachable") > 0))
     return report
 
@@ -74,7 +75,8 @@ def onboard_exchange(store: MedallionStore, exchange: str, symbols: DataFrame, f
     """
     none = F.lit(None).cast("long")
     requests = symbols.select(F.lit(exchange).alias("exchange"), "symbol", none.alias("range_start"), none.alias("range_end"))
-    _, _, appended = _ask(store, requests.distinct(), fetcher)
+    _, parsed, appended = _ask(store, requests.distinct(), fetcher)
+    parsed.unpersist()
     ingestion.refresh_silver(store, appended)
     return loads.publish_gold(store).filter(F.col("exchange") == F.lit(exchange))
 

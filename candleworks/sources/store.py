@@ -13,6 +13,7 @@ starts in, so loads and refreshes touch only the partitions they need.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -222,20 +223,30 @@ class MedallionStore:
         ``df`` must hold one row per key.  With a ``partition`` column the
         table is read only in the partitions ``df`` touches; ``touched`` may
         name them (one column, repeats allowed) where that is cheaper than
-        asking ``df``.  Only the new rows are checkpointed before the write, so
-        what is returned is exactly what was appended and the table is never
-        read while it is written.  With a ``load_id``, rows that an earlier,
+        asking ``df``.  New rows are written once: what is returned reads the
+        files that this append added.  With a ``load_id``, rows that an earlier,
         interrupted run of the same load appended are returned too, so later
         layers can catch up.
         """
-        target = self.table(name)
+        values: list = []
         if partition is not None:
             dates = df.select(partition) if touched is None else touched
             values = [r[0] for r in dates.distinct().collect()]
-            target = target.filter(F.col(partition).isin(values)) if values else target.limit(0)
-        fresh = df.join(target.select(*key), list(key), "left_anti").checkpoint(eager=True)
-        self.append(name, fresh)
+
+        def stored() -> DataFrame:
+            rows = self.table(name)
+            if partition is None:
+                return rows
+            return rows.filter(F.col(partition).isin(values)) if values else rows.limit(0)
+
+        target = stored()
+        before = set(target.inputFiles())
+        self.append(name, df.join(target.select(*key), list(key), "left_anti"))
         if load_id is not None and partition is not None:
-            stored = self.table(name).filter(F.col(partition).isin(values)) if values else self.table(name).limit(0)
-            return stored.filter(F.col("load_id") == F.lit(load_id))
-        return fresh
+            return stored().filter(F.col("load_id") == F.lit(load_id))
+        added = [unquote(path) for path in stored().inputFiles() if path not in before]
+        rows = self.table(name)
+        if not added:
+            return rows.limit(0).select(*df.columns)
+        read = self.spark.read.schema(rows.schema).option("basePath", self._loc(*name.split(".")))
+        return read.parquet(*added).select(*df.columns)

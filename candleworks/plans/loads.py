@@ -26,7 +26,7 @@ from candleworks import session as sessions
 from candleworks.functions import epochs
 from candleworks.operators import analytics
 from candleworks.operators import bars as bar_ops
-from candleworks.operators import decode, ingest, liquidity, neighbours, timedim
+from candleworks.operators import decode, ingest, liquidity, neighbours, spelling, timedim
 from candleworks.operators.dedupe import clean_candles, first_arrival
 from candleworks.operators.validation import with_checks
 from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS, DIM_COLUMNS, SERIES_KEY
@@ -214,6 +214,23 @@ def screen_bad_ticks(store: MedallionStore) -> DataFrame:
     return store.table(log)
 
 
+def conform_series(store: MedallionStore, series: DataFrame) -> DataFrame:
+    """Give facts stored under misspelt names back to their registered series, and rebuild the bars.
+
+    Where both spellings hold a minute, the lower arrival number wins.  Only days
+    with a misspelt candle are rewritten; no bar is left under a spelling that
+    was merged.  Returns the corrections made; a second run finds none.
+    """
+    fact = store.table(store.fact_candles)
+    corrections = spelling.registered_spellings(fact, series).checkpoint(eager=True)
+    dates = [r[0] for r in fact.join(corrections, SERIES_KEY, "left_semi").select("candle_date").distinct().collect()]
+    if dates:
+        respelt = spelling.respell(fact.filter(F.col("candle_date").isin(dates)), corrections)
+        store.overwrite_partitions(store.fact_candles, first_arrival(respelt, FACT_KEY, ["ingest_id"]).checkpoint(eager=True))
+    refresh_rollups(store)
+    return corrections
+
+
 def store_volume_summaries(store: MedallionStore, candles: DataFrame) -> DataFrame:
     """Write the daily volume summaries of every month in ``candles``, which must hold those months whole."""
     name = store.state("volume_summaries")
@@ -390,6 +407,14 @@ def screen_bad_ticks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_bad_ticks(store)
 
 
+def conform_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold bars after misspelt candles went back to their registered series."""
+    store = new_store(spark, "conform_series")
+    promote_fact(store, tables.raw_ohlc(spark, data_dir))
+    conform_series(store, tables.tracked_series(spark, data_dir))
+    return publish_gold(store)
+
+
 def liquidity_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume quantiles per day, week and month, read from stored daily summaries alone."""
     store = new_store(spark, "liquidity_quantiles")

@@ -5,18 +5,18 @@ are lowered and lose their punctuation. Windows of eight template words are join
 between benchmark and documents. Along each alignment of an item with a document, a value of
 the item stands for the value it meets in most places: a renamed question passes, a text that
 merely has the same shape does not. A capitalised word that opens a sentence may be a name or
-not, so windows are hashed in both readings; common words stand only for themselves. Windows that contradict this don't count, unless they are
-verbatim.
+not, so windows are hashed in both readings; common words stand only for themselves. Windows that
+contradict this don't count, unless they are verbatim.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +25,35 @@ from candleworks.llm.storage import written
 from candleworks.llm.text_bytes import text_slices
 
 WINDOW = 8
-SHORTEST = 5
+SHORTEST = 5  # items of fewer words count only verbatim
 MIN_SHARE = 0.5
 MIN_WINDOWS = 6
+CHARACTERS_PER_WORD = 3  # where a script has no spaces, so many times the windows are asked for
 FILTER_BITS = 1 << 23
-KEPT_WORDS = 200_000
-
-# Number words and units of measure that stand for a value in a question.
-NUMBER_WORDS = frozenset("zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half".split())
-UNITS = frozenset("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees meter meters metre metres kilometer kilometers kilometre kilometres".split())
+KEPT_WORDS = 600_000
+
+# Number words and units of measure that stand for a value in a question: English, German, French, Spanish.
+NUMBER_WORDS = frozenset("""
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half
+    null zwei drei vier fünf sechs sieben acht neun zehn elf zwölf dreizehn vierzehn fünfzehn sechzehn siebzehn achtzehn neunzehn
+    zwanzig dreißig vierzig fünfzig sechzig siebzig achtzig neunzig hundert tausend dutzend
+    deux trois quatre cinq sept huit neuf dix onze douze treize quatorze quinze seize vingt trente quarante cinquante soixante cent mille
+    dos tres cuatro cinco seis siete ocho nueve diez doce trece catorce quince veinte treinta cuarenta cincuenta sesenta setenta
+    ochenta noventa cien ciento mil""".split())
+UNITS = frozenset("""
+    mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound pounds ton tons
+    ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
+    cents dollar dollars euro euros percent degree degrees meter meters metre metres kilometer kilometers kilometre kilometres
+    gramm kilogramm pfund tonnen sekunden minuten stunde stunden tag tage tagen woche wochen monat monate jahr jahre jahren prozent
+    mètre mètres kilomètres grammes secondes heure heures jour jours semaine semaines mois ans années
+    metro metros kilómetros gramos litro litros segundos minuto minutos hora horas día días semana semanas meses año años""".split())
 
 # Words that are no names, also when they are capitalised.
 COMMON_WORDS = frozenset("a an the this that these those there here it its he his him she her they their them we our us you your i my me what which who whom whose when where why how if in on at by for from to of off with without and or but so as after before during while since until then than all any both each every some many much most more no not is are was were be been do does did has have had can could will would shall should may might must let find given suppose calculate compute determine consider explain describe name list".split()
                          + "der die das ein eine er sie es wir ihr ich was wer wie wo wann warum und oder aber wenn in im am auf mit von für le la les un une il elle ils nous vous je que qui quoi quand où comment pourquoi et ou mais si dans sur avec pour el los las una ella ellos qué quién cuándo dónde cómo y o pero en con por para".split())
 
+UNSPACED = "[\\u0e00-\\u0eff\\u3000-\\u9fff]"
 _EDGES = re.compile(r"^[^\w+-]+|[^\w%]+$")
 _NUMBER = re.compile(r"[+-]?\W?\d[\d.,:/]*(?:%|st|nd|rd|th|[a-z]{1,2})?")
 _ENDS = re.compile(r"[.!?:;…][\"'”’)\]]*$")
@@ -51,70 +66,88 @@ _POWERS = np.multiply.accumulate(np.array([1] + [_BASE] * (WINDOW - 1), dtype=np
 def _word(raw: bytes) -> tuple[str, int, bool, bool]:
     """Its bare form, what it surely stands for (0: itself), whether it is capitalised, whether it ends a sentence."""
     text = raw.decode("utf-8", "replace")
+    if text.isalpha():
+        low = text.lower()
+        return low, NUMBER if low in NUMBER_WORDS else UNIT if low in UNITS else 0, len(text) > 1 and text.istitle(), False
     bare = _EDGES.sub("", text)
     low = bare.lower()
     kind = NUMBER if low in NUMBER_WORDS or _NUMBER.fullmatch(low) else UNIT if low in UNITS else 0
     return low, kind, len(bare) > 1 and bare[0].isupper() and bare[1:].islower(), bool(_ENDS.search(text))
 
 
+_SOLID = np.ones(256, dtype=bool)
+_SOLID[[9, 10, 11, 12, 13, 32]] = False
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """First bytes of characters of scripts without spaces: Chinese, Japanese, Thai and Lao, three bytes each."""
+    found = (data >= 0xE3) & (data <= 0xE9)
+    found[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    return found
+
+
 class TemplateReader:
     """Turns texts into template codes and slot values; remembers a bounded number of words."""
 
     def __init__(self) -> None:
         self._known: dict[bytes, int] = {}
-        self._rows = np.zeros((0, 3), dtype=np.uint64)
+        self._codes = np.zeros(0, dtype=np.uint64)
+        self._marks = np.zeros(0, dtype=np.uint8)  # kind, then capital, end of sentence and common word as bits
 
     def _learn(self, new: list[bytes]) -> None:
-        rows = np.zeros((len(new), 3), dtype=np.uint64)
+        codes, marks = np.zeros(len(new), dtype=np.uint64), np.zeros(len(new), dtype=np.uint8)
         for k, raw in enumerate(new):
             low, kind, capital, ends = _word(raw)
-            rows[k] = int.from_bytes(_digest(low), "little") if low else 0, kind, capital | ends << 1 | (low in COMMON_WORDS) << 2
-        self._known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-        self._rows = np.concatenate([self._rows, rows])
+            codes[k] = xxhash.xxh64_intdigest(low.encode()) if low else 0
+            marks[k] = kind | capital << 2 | ends << 3 | (low in COMMON_WORDS) << 4
+        self._known.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
+        self._codes, self._marks = np.concatenate([self._codes, codes]), np.concatenate([self._marks, marks])
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Template codes, slot values (0 for plain words), values of plain words that may be names, and where each text's words begin.
 
         The lowest bit of a value tells that it is a common word.
         """
-        space = (data == 32) | ((data >= 9) & (data <= 13))
-        begins = ~space
-        begins[1:] &= space[:-1]
+        solid = _SOLID[data]
+        begins = solid.copy()
+        begins[1:] &= ~solid[:-1]
         firsts = offsets[:-1][offsets[:-1] < len(data)]
-        begins[firsts] = ~space[firsts]
+        begins[firsts] = solid[firsts]
+        # Where a script has no spaces, every character is a word of its own.
+        if data.max(initial=0) >= 0xE0:
+            alone = _unspaced(data)
+            begins |= alone
+            begins[3:] |= alone[:-3] & solid[3:]
         starts = np.flatnonzero(begins)
         if not len(starts):
             return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-        ends = np.append(starts, len(data)).astype(np.int64)
-        # Pieces hold the white space behind a word too; one distinct piece is read once.
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
-        if len(self._rows) > KEPT_WORDS:
-            self._known, self._rows = {}, self._rows[:0]
-        words = [piece.strip(b" \t\n\r\x0b\x0c") for piece in pieces.dictionary.to_pylist()]
-        self._learn(list(dict.fromkeys(w for w in words if w not in self._known)))
+        # Words lie side by side once white space is dropped; one distinct word is read once.
+        ends = np.append(np.cumsum(solid, dtype=np.int32)[starts] - 1, solid.sum()).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[solid])]).dictionary_encode()
+        if len(self._codes) > KEPT_WORDS:
+            self._known, self._codes, self._marks = {}, self._codes[:0], self._marks[:0]
+        words = pieces.dictionary.to_pylist()
+        self._learn([w for w in words if w not in self._known])
         at = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
-        table = self._rows[at[pieces.indices.to_numpy()]]
-        code, kind, flags = table[:, 0], table[:, 1].astype(np.int64), table[:, 2]
+        place = pieces.indices.to_numpy()
+        code, marks = self._codes[at][place], self._marks[at][place]
+        kind = marks & np.uint8(3)
         bounds = np.searchsorted(starts, offsets)
-        lines = np.cumsum(data == 10)[starts]
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
         opens = np.zeros(len(starts), dtype=bool)
-        opens[1:] = (flags[:-1] & np.uint64(2) > 0) | (lines[1:] > lines[:-1])
+        opens[1:] = (marks[:-1] & np.uint8(8) > 0) | (lines[1:] > lines[:-1])
         opens[bounds[:-1][bounds[:-1] < len(starts)]] = True
-        capital = (kind == 0) & (flags & np.uint64(1) == 1)
+        capital = (kind == 0) & (marks & np.uint8(4) > 0)
         kind[capital & ~opens] = NAME
         words = code != 0
         slots = kind > 0
-        value = code & ~np.uint64(1) | flags >> np.uint64(2)
+        value = code & ~np.uint64(1) | (marks >> np.uint8(4)).astype(np.uint64)
         values = np.where(slots, value, np.uint64(0))[words]
         names = np.where(capital & opens, value, np.uint64(0))[words]
         codes = np.where(slots, KIND_CODES[kind], code)[words]
         return codes, values, names, np.concatenate([[0], np.cumsum(words)])[bounds]
 
 
-def _digest(word: str) -> bytes:
-    return blake2b(word.encode(), digest_size=8).digest()
-
-
 def _readings(codes: np.ndarray, values: np.ndarray, names: np.ndarray, starts: np.ndarray, width: int, passing: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Starts, hashes and slot values of windows, once for every choice of which possible names are names."""
     openers = np.flatnonzero(names)
@@ -126,9 +159,9 @@ def _readings(codes: np.ndarray, values: np.ndarray, names: np.ndarray, starts:
     possible, taken = before[starts + width] - before[starts], filled[starts + width] - filled[starts]
     for reading in range(1 << int(possible.max(initial=0))):
         # At least half of a window must be plain words; shapes alone prove nothing.
-        if 2 * reading.bit_count() > width:
+        if 2 * reading.bit_count() > width or reading and width < SHORTEST:
             continue
-        at = starts[(possible >= reading.bit_length()) & (2 * (taken + reading.bit_count()) <= width)]
+        at = starts[(possible >= reading.bit_length()) & ((2 * (taken + reading.bit_count()) <= width) | (width < SHORTEST))]
         hashes = plain[at]
         chosen = [k for k in range(reading.bit_length()) if reading >> k & 1]
         for k in chosen:
@@ -160,7 +193,7 @@ def _windows(texts: DataFrame, key: str, widths: list[int] | None, passing: np.n
                 codes, values, names, bounds = reader.read(data, offsets)
                 sizes = np.diff(bounds)
                 text = np.repeat(np.arange(len(sizes)), sizes)
-                for width in widths or range(SHORTEST, WINDOW + 1):
+                for width in widths or range(1, WINDOW + 1):
                     size = len(codes) - width + 1
                     if size <= 0:
                         continue
@@ -207,25 +240,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     `docs` needs doc_id and text, `benchmark` item_id and text; other columns are not read. An
     item counts as present when `min_share` of its windows are found along consistent
     alignments, or `min_windows` of them (13 words in a row). Columns: n_windows (of the item),
-    n_found and renamed (whether numbers, names or units differ in a window found). Items of fewer than five
-    words, or made of placeholders mostly, can't be told from chance and match nothing, like
-    null and empty texts. Repeated rows and empty tables need no care.
+    n_found and renamed (whether numbers, names or units differ in a window found). An item of
+    fewer than five words is found only verbatim, also one of a single word: leave such items
+    out of `benchmark` if common phrases shouldn't count. In scripts without spaces each character is
+    a word, and three times `min_windows` are asked for. Longer items made of placeholders mostly
+    can't be told from chance and match nothing, like null and empty texts. Repeated rows and
+    empty tables need no care.
     """
     items = written(_windows(benchmark, "item_id", None, None).withColumnsRenamed({"at": "item_at", "slots": "item_slots"}), "benchmark_windows")
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())
     totals = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
+    unspaced = 2 * F.regexp_count("text", F.lit(UNSPACED)) > F.char_length("text")
+    needed = F.max(F.when(unspaced, min_windows * CHARACTERS_PER_WORD).otherwise(min_windows)).alias("needed")
+    totals = totals.join(benchmark.groupBy(F.col("item_id").cast("long").alias("item_id")).agg(needed), "item_id")
     found = _windows(docs, "doc_id", widths or [WINDOW], _filter(items)).join(items, ["hash", "width"])
     met = F.transform(F.arrays_zip("item_slots", "slots"), lambda p, k: F.struct((F.col("item_at") + k).alias("place"), p["item_slots"].alias("item"), p["slots"].alias("doc")))
-    window = F.struct("item_at", F.filter(met, lambda p: p["item"] != 0).alias("pairs"))
+    window = F.struct("item_at", "width", F.filter(met, lambda p: p["item"] != 0).alias("pairs"))
     # Common words stand for themselves only.
     found = found.where(~F.exists(F.arrays_zip("item_slots", "slots"), lambda p: (p["item_slots"] != p["slots"]) & (p["item_slots"].bitwiseOR(p["slots"]).bitwiseAND(F.lit(1)) == 1)))
     lines = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(window).alias("windows"))
     lines = lines.withColumn("doubtful", _doubtful(F.array_distinct(F.flatten("windows.pairs")))).select("doc_id", "item_id", "doubtful", F.explode("windows").alias("window"))
     renamed = F.exists("window.pairs", lambda p: p["item"] != p["doc"])
     sound = ~F.exists("window.pairs", lambda p: F.array_contains("doubtful", F.struct(p["item"].alias("item"), p["doc"].alias("doc"))))
-    lines = lines.where(~renamed | sound).groupBy("doc_id", "item_id", F.col("window.item_at").alias("place")).agg(F.min(renamed).alias("renamed"))
+    lines = lines.where(~renamed | sound & (F.col("window.width") >= SHORTEST)).groupBy("doc_id", "item_id", F.col("window.item_at").alias("place")).agg(F.min(renamed).alias("renamed"))
     leaks = lines.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("n_found"), F.max("renamed").alias("renamed")).join(totals, "item_id")
-    return leaks.where((F.col("n_found") >= min_share * F.col("n_windows")) | (F.col("n_found") >= min_windows)).select("doc_id", "item_id", "n_windows", "n_found", "renamed")
+    return leaks.where((F.col("n_found") >= min_share * F.col("n_windows")) | (F.col("n_found") >= F.col("needed"))).select("doc_id", "item_id", "n_windows", "n_found", "renamed")
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:

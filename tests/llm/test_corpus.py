@@ -170,6 +170,17 @@ def test_leaks_are_found_with_names_that_open_sentences(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 70), (2, 71)]
 
 
+def test_leaks_are_found_in_short_unspaced_and_foreign_items(spark):
+    question = "太陽系の中で一番大きい惑星はどれですか。次の四つの中から選びなさい。"
+    german = "Ein Bauer hat zwölf Äpfel und verkauft drei davon auf dem Markt, bevor er wieder nach Hause geht"
+    items = [(1, "Which planet is largest?"), (2, question), (3, german), (4, "Add 5 and 7")]
+    docs = [(1, "He asked: which planet is largest? Nobody knew."), (2, f"問題です。{question}答えは木星です。"),
+            (3, "Hier steht: " + german.replace("zwölf", "neun").replace("drei", "vier") + " und schläft."), (4, "now add 5 and 7, please"),
+            (5, "Which planet is the largest? Add 6 and 7."), (6, "この本の中で一番大きい文字はどれですか。"), (7, "Ein Bauer hat neun Kühe und geht auf den Markt")]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_widespread_lines_go_and_others_stay(spark):
     rows = [(k, f"menu \nown line {k}\n\nmenu", f"site{k % 14}") for k in range(28)] + [(90, None, "a"), (91, "rare\nrare", None)]
     got = {r.doc_id: r.text for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
@@ -241,3 +252,9 @@ def test_pipeline_drops_near_copies_from_four_fifths_up(spark):
     copy = [f"new{k}" if k in (30, 60) else w for k, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
+def test_pipeline_stages_take_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 2), (2, "b", 1)], "doc_id long, text string, rejected_id long")
+    kept = corpus_pipeline._without(docs, docs.where("doc_id = 2"))
+    assert [tuple(r) for r in kept.collect()] == [(1, "a", 2)]

@@ -19,7 +19,7 @@ from candleworks.llm.storage import written
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """All documents but those whose ids are listed; the list is written first, so its size is known to the planner."""
     ids = written(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected_documents")
-    return docs.join(ids, F.col("doc_id") == F.col("rejected_id"), "left_anti")
+    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.operators import (analytics, bars, decode, dedupe, ingest, monitoring, neighbours, timedim,
                                    validation, watermarks)
+from candleworks.session import checkpoint_root
 from candleworks.sources import tables
 
 
@@ -143,6 +144,7 @@ def _decoded_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     # Decoded once and checkpointed: bodies are parsed a single time, and the
     # candle checks downstream read plain columns instead of being pushed into
     # (and multiplied inside) the decoding expressions.
+    checkpoint_root(spark)
     return decode.decode_pages(tables.kline_pages(spark, data_dir)).checkpoint(eager=True)
 
 

@@ -8,8 +8,10 @@ are cut at such places, and only pieces that a worker has not met go to the libr
 from __future__ import annotations
 
 import functools
+import json
 import os
-from itertools import chain
+import re
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +43,71 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+# One word of plain or accented Latin letters, with or without the space before it.
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+_JOINED_WORDS = 64
+
+
+def _byte_characters() -> str:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in printable else next(others)) for b in range(256))
+
+
+class WordModel:
+    """A tokenizer's merges alone, for single words whose normal form and spelling are known beforehand.
+
+    Normalising and splitting cost the library more than merging does, and leave one word
+    one word. So words are spelled here, many in a row with a bar between them, and only
+    merged by the library. `of` gives None for tokenizers whose spelling isn't byte-level.
+    """
+
+    def __init__(self, merges: Tokenizer, spaced: bool, lower: bool):
+        self._merges, self._spaced, self._lower = merges, spaced, lower
+        self._bar = merges.encode("|").ids[0]
+        self._characters = _byte_characters()
+
+    @classmethod
+    def of(cls, definition: str, whole: Tokenizer) -> WordModel | None:
+        parts = json.loads(definition)
+        split = {"type": "Split", "pattern": {"String": "|"}, "behavior": "Isolated", "invert": False}
+        parts |= {"normalizer": None, "pre_tokenizer": split, "post_processor": None, "added_tokens": []}
+        merges = Tokenizer.from_str(json.dumps(parts))
+        if parts["model"].get("type") != "BPE" or len(merges.encode("|").ids) != 1:
+            return None
+        samples = [" Größe", "Été", " where", "Xyzzy", " ÀÖØÞßöøÿ", " I"]
+        expected = [whole.encode(s, add_special_tokens=False).ids for s in samples]
+        for spaced, lower in ((True, False), (False, True), (False, False), (True, True)):
+            model = cls(merges, spaced, lower)
+            ids, sizes = model.encode([s.encode() for s in samples])
+            if np.array_equal(ids, list(chain.from_iterable(expected))) and sizes.tolist() == list(map(len, expected)):
+                return model
+        return None
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        rows = []
+        for first in range(0, len(words), _JOINED_WORDS):
+            row = b"|".join(words[first : first + _JOINED_WORDS])
+            if not self._spaced:
+                row = row.replace(b" ", b"")
+            if self._lower:
+                row = row.decode().lower().encode()
+            rows.append(row.decode("latin-1").translate(self._characters) + "|")
+        found = self._merges.encode_batch_fast(rows, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable([e.ids for e in found]), dtype=np.uint32)
+        bars = np.flatnonzero(ids == self._bar)
+        return np.delete(ids, bars), np.diff(bars, prepend=-1) - 1
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer; remembers pieces up to `kept_bytes` of them."""
 
     def __init__(self, definition: str, kept_bytes: int = KEPT_BYTES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._words = WordModel.of(definition, self._tokenizer)
         self._kept_bytes = kept_bytes
         self._forget()
 
@@ -58,20 +119,26 @@ class TextEncoder:
         self._used = 0
 
     def _learn(self, pieces: list[bytes]) -> None:
+        words = [p for p in pieces if _WORD.fullmatch(p)] if self._words else []
+        if words:
+            self._keep(words, *self._words.encode(words))
+            pieces = [p for p in pieces if p not in self._codes]
         for first in range(0, len(pieces), 4096):
             part = pieces[first : first + 4096]
             found = [e.ids for e in self._tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32)
-            known = len(self._codes) + 1
-            while self._used + len(flat) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-            while known + len(part) > len(self._ends):
-                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-            self._ids[self._used : self._used + len(flat)] = flat
-            self._ends[known : known + len(part)] = self._used + np.cumsum([len(ids) for ids in found])
-            self._codes.update(zip(part, range(known, known + len(part))))
-            self._used += len(flat)
-            self._bytes += sum(map(len, part))
+            self._keep(part, np.fromiter(chain.from_iterable(found), dtype=np.uint32), np.array([len(ids) for ids in found]))
+
+    def _keep(self, pieces: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        known = len(self._codes) + 1
+        while self._used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+        while known + len(pieces) > len(self._ends):
+            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._ends[known : known + len(pieces)] = self._used + np.cumsum(sizes)
+        self._codes.update(zip(pieces, range(known, known + len(pieces))))
+        self._used += len(ids)
+        self._bytes += sum(map(len, pieces))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts given as joined UTF-8 bytes and offsets, `end_id` after each text.
@@ -84,11 +151,12 @@ class TextEncoder:
         ends = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        new = [p for p in distinct if p not in self._codes]
-        if new:
-            self._learn(new)
-        codes = np.fromiter(map(self._codes.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(self._codes.get, distinct, repeat(0)), dtype=np.int64, count=len(distinct))
+        new = np.flatnonzero(codes == 0)
+        if len(new):
+            self._learn(distinct[new].tolist())
+            codes[new] = [self._codes[p] for p in distinct[new]]
         codes = codes[pieces.indices.to_numpy()]
         begins = self._ends[codes - 1]
         sizes = self._ends[codes] - begins
@@ -97,7 +165,7 @@ class TextEncoder:
         ids = np.full(int(bounds[-1]), end_id, dtype=np.uint32)
         body = np.ones(len(ids), dtype=bool)
         body[bounds[1:] - 1] = False
-        ids[body] = self._ids[np.arange(int(after[-1])) + np.repeat(begins - after[:-1], sizes)]
+        ids[np.flatnonzero(body)] = self._ids[np.arange(int(after[-1])) + np.repeat(begins - after[:-1], sizes)]
         return ids, bounds
 
 

@@ -45,18 +45,18 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, width: int) -> WaveletMatrix:
         """Split ids below 2**width into planes."""
         zeros, planes, ones_before = [], [], []
-        rest = ids.astype(np.uint32)
+        rest = ids.astype(np.uint16 if width <= 16 else np.uint32)
         for shift in range(width - 1, -1, -1):
-            ones = (rest >> np.uint32(shift)) & np.uint32(1) == 1
+            ones = (rest & rest.dtype.type(1 << shift)).astype(bool)
             packed = np.packbits(ones)
             padded = np.zeros(-(-len(packed) // 64) * 64, dtype=np.uint8)
             padded[: len(packed)] = packed
             counts = np.bitwise_count(padded).reshape(-1, 64).sum(axis=1, dtype=np.int64)
             planes.append(packed.tobytes())
             ones_before.append(np.concatenate([[0], np.cumsum(counts)]).astype(np.uint32).tobytes())
-            low = rest[~ones]
+            low = np.compress(~ones, rest)  # much faster than indexing by a mask
             zeros.append(len(low))
-            rest = np.concatenate([low, rest[ones]])
+            rest = np.concatenate([low, np.compress(ones, rest)])
         return cls(len(ids), zeros, planes, ones_before)
 
     def _rank1(self, plane: int, at: int) -> int:
@@ -115,9 +115,10 @@ class WaveletMatrix:
         values = np.zeros(self.n, dtype=np.uint32)
         for shift, (zeros, bits) in enumerate(zip(reversed(self.zeros), reversed(self._bits))):
             ones = np.unpackbits(bits, count=self.n).view(bool)
+            values[zeros:] |= np.uint32(1 << shift)
             above = np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | np.uint32(1 << shift)
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:]
             values = above
         return values
 

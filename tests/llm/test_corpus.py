@@ -7,10 +7,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from candleworks.llm import chat, decontamination, exact_dedup, language, line_dedup, near_dedup, packing, toxicity, warc, wavelet
+from candleworks.llm.text_bytes import text_slices
+from candleworks.llm.token_ids import TextEncoder
 from candleworks.session import new_run_dir
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty kiosk lunar maple north ocean pearl quartz river stone tower".split()
@@ -62,6 +66,21 @@ def test_corpus_round_trip(spark, docs, tokenizers_dir):
     assert wavelet.count_token(spark, path, 2).first().n == wavelet.find_token(spark, path, 2).count() == docs.count()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_ids_of_whole_texts(tokenizers_dir, name):
+    parts = ["é", "É", "ß", "À", "ÿ", "×", "÷", "|", "'s", "a", "Zq", "中", "Я", "e\u0301", "<|endoftext|>", ".", "7", "İ", "Ġ", "’", "\x85", " ", " ", "  ", "\n"]
+    draw = random.Random(3)
+    texts = ["", None, *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(3000))]
+    whole = Tokenizer.from_file(os.path.join(tokenizers_dir, name))
+    with open(os.path.join(tokenizers_dir, name), encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    first, data, offsets = next(text_slices(pa.array(texts)))
+    ids, bounds = encoder.encode(data, offsets, 1)
+    assert first == 0 and len(bounds) == len(texts) + 1
+    for k, text in enumerate(texts):
+        assert ids[bounds[k] : bounds[k + 1]].tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 1], text
+
+
 def test_packing_places_every_token_once_by_share(docs, tokenizers_dir):
     pieces = packing.pack(docs, os.path.join(tokenizers_dir, "word_bpe_49k.json"), window=256, quantum=32).collect()
     by_doc, by_window, of_source = {}, {}, {}

@@ -122,7 +122,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 1, mixture: dict[st
     """
     if not 0 < quantum <= window:
         raise ValueError("a quantum must be between 1 token and a window")
-    tokens = written(_token_rows(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id), "packing_tokens")
+    tokens = written(_token_rows(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id), "packing_tokens", row_group_bytes=16 << 20)
     by_task = tokens.groupBy("task", "source").agg(F.sum("n_tokens").alias("size"))
     largest = by_task.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "source").limit(MAX_QUEUES).collect()
     if not largest:

@@ -10,13 +10,14 @@ from candleworks.session import new_run_dir
 ID_SLOTS = 1 << 20
 
 
-def written(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "zstd", row_group_bytes: int = 128 << 20) -> DataFrame:
     """Write the rows as Parquet under the session's checkpoint folder and read them back.
 
     Cuts the lineage: later steps never recompute the rows, also after lost executors.
+    Each writing task holds up to `row_group_bytes` in memory.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", compression).parquet(path)
+    df.write.option("compression", compression).option("parquet.block.size", row_group_bytes).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

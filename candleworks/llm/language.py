@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candleworks.llm.storage import written
 from candleworks.llm.text_bytes import text_slices
 
 COLUMNS = 1 << 15
@@ -67,17 +68,21 @@ def _batches(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """About as many documents of each language, chosen by a hash of their ids."""
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).withColumnRenamed("lang", "of")
-    unit = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-    near = labelled.join(sizes, F.col("lang") == F.col("of")).withColumn("place", unit)
-    near = near.where(F.col("place") * F.col("n") < 2 * per_language).select("lang", "text", "place")
-    first = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    return near.withColumn("rank", first).where(F.col("rank") <= per_language).select("lang", "rank", "text")
+    """The first documents of each language by a hash of their ids, as many of each.
+
+    Ids are ranked without their texts, and each task passes on its first ones only, so no
+    task reads a whole language. The chosen ids are written first, so the planner knows how
+    few they are and picks their texts without moving the others.
+    """
+    place = F.xxhash64("doc_id", F.lit(7))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    ranked = labelled.select("lang", "doc_id", place.alias("place")).withColumn("rank", first).where(F.col("rank") <= per_language)
+    chosen = written(ranked.groupBy(F.col("doc_id").alias("chosen_id"), F.col("lang").alias("of")).agg(F.min("rank").alias("rank")), "language_sample")
+    return labelled.join(chosen, (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("of"))).select("lang", "rank", "text")
 
 
 def train(labelled: DataFrame, landmarks: int = LANDMARKS_PER_LANGUAGE, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from rows of doc_id, text and lang; rows without a language or a letter are left out.
+    """Learn from rows of doc_id, text and lang; rows without an id, a language or a letter are left out.
 
     At most `sample` documents of each language are used, and the first `landmarks` of them
     are landmarks. Without any labelled row the model knows no language.

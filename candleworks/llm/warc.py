@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from candleworks.llm.storage import written
 from candleworks.session import new_run_dir
 
+# The profile that the format asks of revisit records whose payload was stored before.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 MAGIC = "WARC/1.0\r\n"
 BLANK = "\r\n\r\n"
 LEAST_SHARED_BYTES = 100
@@ -45,7 +47,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     fields = [
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")), ("WARC-Record-ID", name(F.col("page_id"))), ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", "")), ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        ("WARC-Refers-To", F.when(revisit, name(F.col("first_page")))), ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.octet_length(payload).cast("string")),
+        ("WARC-Refers-To", F.when(revisit, name(F.col("first_page")))), ("WARC-Profile", F.when(revisit, F.lit(SAME_PAYLOAD))), ("Content-Type", F.lit("text/html; charset=utf-8")), ("Content-Length", F.octet_length(payload).cast("string")),
     ]
     header = F.concat_ws("\r\n", *(F.when(value.isNotNull(), F.concat(F.lit(f"{key}: "), value)) for key, value in fields))
     record = F.concat(F.lit(MAGIC), header, F.lit(BLANK), payload)

@@ -214,6 +214,7 @@ def test_archives_reject_magic_inside_payloads(spark):
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
     got = {r.record_id: r for r in warc.read_records(spark, path).collect()}
     assert len(got) == 6 and got["<urn:page:2>"].refers_to == "<urn:page:1>"
+    assert spark.read.text(path).where(f"trim(value) = 'WARC-Profile: {warc.SAME_PAYLOAD}'").count() == 1
     for page, _, html in pages:
         body = b"" if page == 2 else (html or "").encode()
         assert (got[f"<urn:page:{page}>"].payload_bytes, got[f"<urn:page:{page}>"].payload_digest) == (len(body), hashlib.sha256(body).hexdigest())

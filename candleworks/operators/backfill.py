@@ -79,31 +79,37 @@ def plan_catch_up_pages(series: DataFrame, latest: DataFrame, now_ms: int) -> Da
     return explode_pages(ranges, series)
 
 
-def merge_requests(requests: DataFrame, series: DataFrame, clean: DataFrame, open_end_ms: int) -> DataFrame:
-    """The fewest ranges that cover all requests, so that no minute is asked for twice.
-
-    One row per series and run of consecutive requested minutes: overlapping,
-    touching and repeated requests become one.  ``requests`` counts them,
-    ``stored`` the run's minutes with a clean candle, ``pages`` the requests it
-    takes (NULL for an exchange without an entry).  A NULL end means
-    ``open_end_ms`` and a reversed range is swapped; requests without a minute
-    or of unknown series are left out.
+def requested_runs(requests: DataFrame, open_end_ms: int) -> DataFrame:
+    """Runs of consecutive requested minutes per series, with the number of requests in each.
 
     A sweep in start order finds the runs: a request opens a new one when it
     starts after everything before it has ended.  Only requests are sorted.
     """
-    minute = F.lit(MINUTE_MS)
     end = F.coalesce(F.col("range_end"), F.lit(open_end_ms))
-    minute_at = lambda ms: F.ceil(ms / minute).cast("long") * minute
+    minute_at = lambda ms: F.ceil(ms / F.lit(MINUTE_MS)).cast("long") * F.lit(MINUTE_MS)
     asked = requests.select("series_id", minute_at(F.least("range_start", end)).alias("lo"),
                             minute_at(F.greatest("range_start", end)).alias("hi")).filter(F.col("lo") < F.col("hi"))
     sweep = Window.partitionBy("series_id").orderBy("lo", "hi")
     reached = F.max("hi").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (asked.withColumn("opens", F.coalesce(F.col("lo") > reached, F.lit(True)).cast("int"))
+    return (asked.withColumn("opens", F.coalesce(F.col("lo") > reached, F.lit(True)).cast("int"))
             .withColumn("run", F.sum("opens").over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("series_id", "run").agg(F.min("lo").alias("range_start"), F.max("hi").alias("range_end"),
-                                             F.count(F.lit(1)).alias("requests")))
-    runs = runs.join(series.select("series_id", "symbol", "exchange"), "series_id").drop("run")
+                                             F.count(F.lit(1)).alias("requests")).drop("run"))
+
+
+def merge_requests(requests: DataFrame, series: DataFrame, clean: DataFrame, open_end_ms: int) -> DataFrame:
+    """The fewest ranges that cover all requests, so that no minute is asked for twice.
+
+    One row per series and run of consecutive requested minutes: overlapping,
+    touching and repeated requests become one.  ``requests`` counts them,
+    ``stored`` the run's minutes with a clean candle, ``pages`` the requests it
+    takes (NULL for an exchange without an entry).  A NULL end means
+    ``open_end_ms`` and a reversed range is swapped; requests without a minute
+    or of unknown series are left out.
+    """
+    minute = F.lit(MINUTE_MS)
+    runs = requested_runs(requests, open_end_ms)
+    runs = runs.join(series.select("series_id", "symbol", "exchange"), "series_id")
     run = ["series_id", "range_start"]
     stored = minutes_inside(runs, clean).groupBy(*run).agg(F.count(F.lit(1)).alias("stored"))
     minutes = ((F.col("range_end") - F.col("range_start")) / minute).cast("long")

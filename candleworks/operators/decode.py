@@ -144,9 +144,23 @@ def decode_pages(pages: DataFrame, exchanges: Mapping[str, Exchange] | None = No
         "symbol", F.lit("1m").alias("interval"), "exchange", "fetched_at", "detail")
 
 
-def candles(decoded: DataFrame) -> DataFrame:
-    """Candle rows of :func:`decode_pages`, one copy of a page landed twice."""
-    return decoded.filter(F.col("pos").isNotNull()).select(*DECODED_COLUMNS).distinct()
+def candle_rows(decoded: DataFrame) -> DataFrame:
+    """Candle rows of :func:`decode_pages`, repeated for a page landed twice."""
+    return decoded.filter(F.col("pos").isNotNull()).select(*DECODED_COLUMNS)
+
+
+def candles(decoded: DataFrame, pages: DataFrame | None = None) -> DataFrame:
+    """Candle rows of :func:`decode_pages`, one copy of a page landed twice.
+
+    With the ``pages`` they come from, only candles of pages landed more than
+    once are compared; all others stay where they are.
+    """
+    rows = candle_rows(decoded)
+    if pages is None:
+        return rows.distinct()
+    # Page ids alone, so the list is small beside the candles.
+    twice = F.broadcast(pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("page_id"))
+    return rows.join(twice, "page_id", "left_anti").unionByName(rows.join(twice, "page_id", "left_semi").distinct())
 
 
 def failures(decoded: DataFrame) -> DataFrame:

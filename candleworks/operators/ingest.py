@@ -38,16 +38,19 @@ def rejected_candles(decoded: DataFrame) -> DataFrame:
     return check_decoded(decoded).filter(~F.col("is_valid"))
 
 
+def valid_candles(decoded: DataFrame) -> DataFrame:
+    """Valid decoded candles, every copy."""
+    return check_decoded(decoded).filter(F.col("is_valid")).select(*BRONZE_COLUMNS)
+
+
 def first_valid_by_key(decoded: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Valid decoded candles, one per key by first arrival."""
-    valid = check_decoded(decoded).filter(F.col("is_valid")).select(*BRONZE_COLUMNS)
-    return first_arrival(valid, key or BRONZE_KEY, PAGE_ORDER)
+    return first_arrival(valid_candles(decoded), key or BRONZE_KEY, PAGE_ORDER)
 
 
 def new_bronze_rows(decoded: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows to append: valid, key absent from ``bronze``, first arrival per key."""
-    valid = check_decoded(decoded).filter(F.col("is_valid")).select(*BRONZE_COLUMNS)
-    fresh = valid.join(bronze.select(*BRONZE_KEY), BRONZE_KEY, "left_anti")
+    fresh = valid_candles(decoded).join(bronze.select(*BRONZE_KEY), BRONZE_KEY, "left_anti")
     return first_arrival(fresh, BRONZE_KEY, PAGE_ORDER).select(*BRONZE_COLUMNS)
 
 

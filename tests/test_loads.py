@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from candleworks.operators import decode
 from candleworks.plans import loads
 from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS
 from candleworks.sources.store import MedallionStore
@@ -46,6 +47,19 @@ def test_page_load_is_idempotent_and_summarised(spark, scratch):
     assert list(rejected.reasons) == ["bad_range"]
 
 
+def test_page_landed_twice_counts_once(spark, scratch):
+    store = _store(spark, scratch)
+    # Made up for the test.
+    body = '[[1704067200000,"100","104","98","103","2"],[1704067260000,"1","1","2","1","1"]]'
+    page = (1, "binance", "B", T0 + 600_000, 200, body)
+    p = pages(spark, [page, page, (2, *page[1:])])
+    assert loads.ingest_pages(store, p, "twice").count() == 1
+    summary = store.table(store.load_summary).first()
+    assert (summary.pages, summary.received, summary.rejected, summary.duplicate, summary.inserted) == (2, 4, 2, 1, 1)
+    parsed = decode.decode_pages(p)
+    assert sorted(decode.candles(parsed, p).collect()) == sorted(decode.candles(parsed).collect())
+
+
 def test_partial_refresh_equals_full_rebuild(spark, scratch):
     raw = golden_raw(spark)
     early, late = raw.filter(F.col("ingest_id") <= 4), raw.filter(F.col("ingest_id") > 4)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from candleworks.plans import loads
 from candleworks.sources.store import MedallionStore
 from candleworks.streaming import streams
@@ -39,3 +41,17 @@ def test_replayed_batch_finishes_hourly_bars_and_gaps(spark, scratch):
         handle(raw, 0)
     assert store.table(store.bars("1h")).count() == 2
     assert sorted(r.missing_count for r in streams.current_gaps(store).collect()) == [3, 64]
+
+
+def test_append_keeps_the_first_copy_of_each_absent_key(spark, scratch):
+    store = MedallionStore(spark, scratch, "copies_").create()
+    day = "candle_date"
+    rows = loads._candle_date(_raw(spark, [0, 1, 2]).drop("fetched_at"))
+    later = rows.withColumn("close", F.lit(9.0)).withColumn("ingest_id", F.col("ingest_id") + 10)
+    added = store.append_absent(store.fact_candles, later.filter("ingest_id < 12").unionByName(rows.filter("ingest_id < 1")),
+                                loads.FACT_KEY, day, order=["ingest_id"])
+    assert sorted((r.ingest_id, r.close) for r in added.collect()) == [(0, 1.5), (11, 9.0)]
+    # A stored key stays, also when an earlier copy comes in after it.
+    again = store.append_absent(store.fact_candles, rows.unionByName(later), loads.FACT_KEY, day, order=["ingest_id"])
+    assert [(r.ingest_id, r.close) for r in again.collect()] == [(2, 1.5)]
+    assert store.table(store.fact_candles).count() == 3

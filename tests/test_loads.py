@@ -10,7 +10,7 @@ from candleworks.operators import decode
 from candleworks.plans import loads
 from candleworks.schemas import BAR_COLUMNS, CANDLE_COLUMNS
 from candleworks.sources.store import MedallionStore
-from tests.fixtures import golden_raw, pages
+from tests.fixtures import golden_raw, pages, raw_rows
 
 T0 = 1704067200000
 
@@ -82,6 +82,19 @@ def test_partial_refresh_equals_full_rebuild(spark, scratch):
     assert _rows(loads.stored_bars(store), cols) == _rows(loads.stored_bars(full), cols)
 
 
+def test_refresh_moves_bars_not_candles(spark, scratch, monkeypatch):
+    store = _store(spark, scratch)
+    minutes = [(i, T0 + i * 60_000, 1.0, 2.0, 0.5, 1.5, 1.0, "AUSDT", "1m", "binance", T0 + 10**9) for i in range(600)]
+    appended = loads.promote_fact(store, raw_rows(spark, minutes))
+    plans, merge = [], loads._merge_bars
+    monkeypatch.setattr(loads, "_merge_bars", lambda s, tf, rebuilt, fresh, months: (
+        plans.append(fresh._jdf.queryExecution().optimizedPlan().toString()), merge(s, tf, rebuilt, fresh, months)))
+    loads.refresh_touched(store, appended, ("1h", "1d"))
+    # The join that picks the touched bars stands above the sums, so candles never enter it.
+    assert [p.index("Join LeftSemi") < p.index("Aggregate") for p in plans] == [True, True]
+    assert [(r.tf, r.volume) for r in loads.stored_bars(store).orderBy("tf", "tf_time").collect()] == [("1d", 600.0)] + [("1h", 60.0)] * 10
+
+
 def test_gold_views_follow_stored_bars(spark, scratch):
     store = _store(spark, scratch)
     loads.promote_fact(store, golden_raw(spark))

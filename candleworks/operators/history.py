@@ -37,36 +37,51 @@ def winning_copies(copies: DataFrame) -> DataFrame:
             .select(*KEY, *MEASURE_COLUMNS, *ARRIVAL, "fetched_at"))
 
 
+def _states(slot: np.ndarray, values: np.ndarray, replaces: np.ndarray) -> np.ndarray:
+    """The day's bar after each row: open, high, low, close and volume.
+
+    Between two replaced candles the bar only grows, so running extremes give its
+    prices; after a replacement they start again from the candles held.  Volumes
+    are always summed in minute order, so a sum doesn't depend on the way there.
+    """
+    held, states = np.full((MINUTES, len(MEASURE_COLUMNS)), np.nan), np.empty_like(values)
+    starts = np.union1d([0], np.flatnonzero(replaces))
+    for a, b in zip(starts, [*starts[1:], len(slot)]):
+        held[slot[a]] = values[a]
+        at = np.flatnonzero(~np.isnan(held[:, 0]))
+        now = held[at]
+        held[slot[a + 1:b]] = values[a + 1:b]
+        run = lambda f, first, rest: f.accumulate(np.concatenate(([first], rest[a + 1:b])))
+        states[a:b, 0] = held[run(np.minimum, at[0], slot), 0]
+        states[a:b, 1] = run(np.maximum, now[:, 1].max(), values[:, 1])
+        states[a:b, 2] = run(np.minimum, now[:, 2].min(), values[:, 2])
+        states[a:b, 3] = held[run(np.maximum, at[-1], slot), 3]
+    volumes, there = np.zeros(MINUTES), np.zeros(MINUTES, dtype=bool)
+    for i, (at, volume) in enumerate(zip(slot.tolist(), values[:, 4].tolist())):
+        volumes[at], there[at] = volume, True
+        states[i, 4] = volumes[there].sum()
+    return states
+
+
 def _versions(rows: pd.DataFrame) -> pd.DataFrame:
     """Versions of one series' daily bar; rows marked ``known`` are the state an earlier run left."""
-    rows = rows.sort_values(["fetched_at", *ARRIVAL], ascending=[True, False, False], kind="stable")
+    rows = rows.sort_values(["known", "fetched_at", *ARRIVAL], ascending=[False, True, False, False], kind="stable")
     day = int(rows["timestamp"].iloc[0]) // epochs.DAY_MS * epochs.DAY_MS
     slot = ((rows["timestamp"].to_numpy() - day) // epochs.MINUTE_MS).astype(int)
-    values = rows[MEASURE_COLUMNS].to_numpy()
-    arrival = rows[ARRIVAL].to_numpy()
-    known, fetched = rows["known"].to_numpy(), rows["fetched_at"].to_numpy()
-    held, best, previous, out = np.full((MINUTES, 5), np.nan), {}, None, []
-
-    def bar() -> tuple | None:
-        at = np.flatnonzero(~np.isnan(held[:, 0]))
-        if not len(at):
-            return None
-        now = held[at]
-        return now[0, 0], now[:, 1].max(), now[:, 2].min(), now[-1, 3], now[:, 4].sum()
-
-    def take(places: np.ndarray) -> None:
-        for i in places:
-            if slot[i] not in best or tuple(arrival[i]) < best[slot[i]]:
-                best[slot[i]], held[slot[i]] = tuple(arrival[i]), values[i]
-
-    take(np.flatnonzero(known))
-    previous = bar()
-    fresh = np.flatnonzero(~known)
-    for places in np.split(fresh, np.flatnonzero(np.diff(fetched[fresh])) + 1) if len(fresh) else []:
-        take(places)
-        now = bar()
+    # A row counts if its arrival number is lower than those of its minute before it.
+    rank = np.empty(len(rows), dtype=int)
+    rank[np.lexsort([rows[c].to_numpy() for c in reversed(ARRIVAL)])] = np.arange(len(rows))
+    counts = rank == pd.Series(rank).groupby(slot).cummin().to_numpy()
+    slot, values = slot[counts], rows[MEASURE_COLUMNS].to_numpy()[counts]
+    states = _states(slot, values, pd.Series(slot).duplicated().to_numpy())
+
+    fetched, n_known = rows["fetched_at"].to_numpy()[counts], int(rows["known"].to_numpy()[counts].sum())
+    series = rows["symbol"].iloc[0], rows["exchange"].iloc[0], day
+    previous, out = states[n_known - 1].tolist() if n_known else None, []
+    last = np.append(np.diff(fetched[n_known:]) != 0, True)[:len(fetched) - n_known]
+    for known_from, now in zip(fetched[n_known:][last].tolist(), states[n_known:][last].tolist()):
         if previous is None or now[:4] != previous[:4] or abs(now[4] - previous[4]) > SAME_VOLUME * max(abs(now[4]), abs(previous[4])):
-            out.append((rows["symbol"].iloc[0], rows["exchange"].iloc[0], day, int(fetched[places[0]]), *now))
+            out.append((*series, known_from, *now))
             previous = now
     return pd.DataFrame(out, columns=[*SERIES_KEY, "day_ms", "known_from", *MEASURE_COLUMNS])
 

@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from statistics import stdev
 
+import numpy as np
+
 from candleworks.operators import history
 from candleworks.plans import history as histories
 from candleworks.plans import loads
@@ -80,3 +82,11 @@ def test_features_use_nothing_fetched_later(spark):
     assert found.keys() == expected.keys()
     for k, row in expected.items():
         assert all(a == b or abs(a - b) < 1e-9 for a, b in zip(found[k], row)), (k, found[k], row)
+
+
+def test_replaced_minute_restarts_the_running_bar():
+    slot = np.array([5, 9, 2, 9, 7])
+    prices = np.array([[4.0, 6, 3, 5, 1], [5, 20, 1, 8, 2], [3, 4, 2, 4, 4], [6, 7, 5, 6, 8], [1, 9, 1, 1, 16]])
+    states = history._states(slot, prices, np.array([False, False, False, True, False]))
+    # The second copy of minute 9 takes back its high of 20 and its volume of 2.
+    assert states.tolist() == [[4, 6, 3, 5, 1], [4, 20, 1, 8, 3], [3, 20, 1, 8, 7], [3, 7, 2, 6, 13], [3, 9, 1, 6, 29]]

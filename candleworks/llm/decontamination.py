@@ -87,21 +87,46 @@ def _unspaced(data: np.ndarray) -> np.ndarray:
 
 
 class TemplateReader:
-    """Turns texts into template codes and slot values; remembers a bounded number of words."""
+    """Turns texts into template codes and slot values; remembers a bounded number of words.
+
+    Words are kept by hash in sorted arrays, 17 bytes each: as Python objects, half a million of
+    them would take most of a worker's memory.
+    """
 
     def __init__(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._hashes = np.zeros(0, dtype=np.uint64)
         self._codes = np.zeros(0, dtype=np.uint64)
         self._marks = np.zeros(0, dtype=np.uint8)  # kind, then capital, end of sentence and common word as bits
 
-    def _learn(self, new: list[bytes]) -> None:
+    def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
+        """Add words in ascending order of their hashes."""
         codes, marks = np.zeros(len(new), dtype=np.uint64), np.zeros(len(new), dtype=np.uint8)
         for k, raw in enumerate(new):
             low, kind, capital, ends = _word(raw)
             codes[k] = xxhash.xxh64_intdigest(low.encode()) if low else 0
             marks[k] = kind | capital << 2 | ends << 3 | (low in COMMON_WORDS) << 4
-        self._known.update(zip(new, range(len(self._codes), len(self._codes) + len(new))))
-        self._codes, self._marks = np.concatenate([self._codes, codes]), np.concatenate([self._marks, marks])
+        if len(self._codes) > KEPT_WORDS:
+            self._hashes, self._codes, self._marks = self._hashes[:0], self._codes[:0], self._marks[:0]
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes, self._codes, self._marks = (np.insert(x, at, y) for x, y in ((self._hashes, hashes), (self._codes, codes), (self._marks, marks)))
+
+    def _looked_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and marks of distinct words, those not known yet are learnt."""
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+        order = np.argsort(hashes)
+        ranked = hashes[order]
+        at = np.searchsorted(self._hashes, ranked)
+        known = np.zeros(len(words), dtype=bool)
+        inside = at < len(self._hashes)
+        known[inside] = self._hashes[at[inside]] == ranked[inside]
+        codes, marks = np.zeros(len(words), dtype=np.uint64), np.zeros(len(words), dtype=np.uint8)
+        codes[order[known]], marks[order[known]] = self._codes[at[known]], self._marks[at[known]]
+        if not known.all():
+            new = order[~known]
+            self._learn(ranked[~known], [words[k] for k in new.tolist()])
+            at = np.searchsorted(self._hashes, ranked[~known])
+            codes[new], marks[new] = self._codes[at], self._marks[at]
+        return codes, marks
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Template codes, slot values (0 for plain words), values of plain words that may be names, and where each text's words begin.
@@ -124,13 +149,9 @@ class TemplateReader:
         # Words lie side by side once white space is dropped; one distinct word is read once.
         ends = np.append(np.cumsum(solid, dtype=np.int32)[starts] - 1, solid.sum()).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[solid])]).dictionary_encode()
-        if len(self._codes) > KEPT_WORDS:
-            self._known, self._codes, self._marks = {}, self._codes[:0], self._marks[:0]
-        words = pieces.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self._known])
-        at = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
+        codes, marks = self._looked_up(pieces.dictionary.to_pylist())
         place = pieces.indices.to_numpy()
-        code, marks = self._codes[at][place], self._marks[at][place]
+        code, marks = codes[place], marks[place]
         kind = marks & np.uint8(3)
         bounds = np.searchsorted(starts, offsets)
         lines = np.searchsorted(np.flatnonzero(data == 10), starts)

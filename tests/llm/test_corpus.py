@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,19 @@ def test_partners_of_a_pivot_are_compared_across_blocks(spark, monkeypatch):
     assert got == {k: 0 for k in range(1, 30)} | {k: k - 1 for k in range(31, 60, 2)}
 
 
+def test_template_words_are_remembered_in_little_memory():
+    reader = decontamination.TemplateReader()
+    texts = [" ".join(f"word{k:x}" for k in range(first, first + 20_000)) for first in range(0, 100_000, 20_000)]
+    parts = [next(text_slices(pa.array([text])))[1:] for text in texts]
+    tracemalloc.start()
+    codes = [reader.read(*part)[0] for part in parts]
+    held = tracemalloc.get_traced_memory()[0] - sum(c.nbytes for c in codes)
+    tracemalloc.stop()
+    assert len(np.unique(np.concatenate(codes))) == 100_000
+    assert held < 40 * 100_000
+    assert all((reader.read(*part)[0] == code).all() for part, code in zip(parts, codes))
+
+
 def test_leaks_are_found_with_other_numbers_and_names(spark):
     item = "On Monday the farmer Alice sold 12 apples to Bob and then Alice gave 7 of them back to the market"
     renamed = item.replace("Alice", "Carol").replace("Bob", "Dave").replace("12", "30").replace("7", "9")
